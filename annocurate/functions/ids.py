@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from annocurate.functions.text import col_of, strip
 
+# Decimal number text as Python's ``float()`` reads it, minus NaN and infinities.
+DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
 
 def decimal_to_bigint(c: Column | str) -> Column:
     """Read trimmed text as a decimal number and truncate toward zero.
@@ -14,7 +17,8 @@ def decimal_to_bigint(c: Column | str) -> Column:
     ``'2244.0'`` gives 2244, ``'7.9'`` gives 7; null, blank and non-numbers
     (``'N/A'``, ``'NaN'``) give null.
     """
-    return strip(col_of(c)).try_cast("double").try_cast("bigint")
+    s = strip(col_of(c))
+    return F.when(s.rlike(DECIMAL_PATTERN), s.try_cast("double").try_cast("bigint"))
 
 
 def text_to_bigint(c: Column | str) -> Column:

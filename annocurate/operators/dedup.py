@@ -25,8 +25,10 @@ def distinct_rows(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
-def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
-    """Keep the first whole row per exact key, first by ``order``.
+def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
+               latest: bool = False) -> DataFrame:
+    """Keep the first whole row per exact key, first by ``order`` (the last
+    one when ``latest``).
 
     Keys absent from ``df`` make the operator a no-op, as the loader skips
     deduplication then. The order should be unique within a key.
@@ -36,8 +38,10 @@ def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column]
     rest = [c for c in df.columns if c not in keys]
     if not rest:
         return df.select(*keys).distinct()
-    first = F.min_by(F.struct(*rest), F.struct(*_cols(order)))
-    return df.groupBy(*keys).agg(first.alias("_first")).select(*keys, "_first.*").select(*df.columns)
+    pick = F.max_by if latest else F.min_by
+    first = pick(F.struct(*[F.col(f"`{c}`") for c in rest]), F.struct(*_cols(order)))
+    return (df.groupBy(*keys).agg(first.alias("_first")).select(*keys, "_first.*")
+            .select(*[F.col(f"`{c}`") for c in df.columns]))
 
 
 def keep_first_ignore_case(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
