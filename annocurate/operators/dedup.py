@@ -85,7 +85,9 @@ def merge_by_key(df: DataFrame, key: str, order: Sequence[str], name_col: str,
     merged = tokens.groupBy(key).agg(
         F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("_at", "_tok"))), lambda x: x["_tok"]),
                      sep_out).alias("_merged"))
-    joined = firsts.join(merged, firsts[key].eqNullSafe(merged[key]), "left").drop(merged[key])
+    merged = merged.withColumnRenamed(key, "_merged_key")
+    joined = (firsts.join(merged, F.col(key).eqNullSafe(F.col("_merged_key")), "left")
+              .drop("_merged_key"))
     name = F.when(F.col("_group_size") > 1, F.coalesce(F.col("_merged"), F.lit(""))) \
         .otherwise(F.col(f"_first.{name_col}"))
     out = [F.col(key)] + [name.alias(c) if c == name_col else F.col(f"_first.{c}").alias(c) for c in rest]
