@@ -21,10 +21,14 @@ def _zero() -> Column:
     return F.lit(0).cast("bigint")
 
 
-def duplicate_rows(df: DataFrame) -> DataFrame:
-    """One row ``(surplus_rows)``: the sum of ``n - 1`` over groups of identical rows."""
+def duplicate_rows(df: DataFrame, with_rows: bool = False) -> DataFrame:
+    """One row ``(surplus_rows)``: the sum of ``n - 1`` over groups of identical
+    rows; with ``with_rows`` also the row count, from the same aggregation."""
     groups = df.groupBy(*[F.col(f"`{c}`") for c in df.columns]).agg(F.count(F.lit(1)).alias("_n"))
-    return groups.agg(F.coalesce(F.sum(F.col("_n") - 1), _zero()).cast("bigint").alias("surplus_rows"))
+    cols = [F.coalesce(F.sum(F.col("_n") - 1), _zero()).cast("bigint").alias("surplus_rows")]
+    if with_rows:
+        cols.insert(0, F.coalesce(F.sum("_n"), _zero()).cast("bigint").alias("rows"))
+    return groups.agg(*cols)
 
 
 def folded_key(c: str) -> Column:
@@ -49,24 +53,33 @@ def key_text(c: Column) -> Column:
     return strip(c.cast("string"))
 
 
-def foreign_key(child: DataFrame, col: str, parent: DataFrame, parent_col: str, k: int = 10) -> DataFrame:
-    """One row ``(references, broken, distinct_missing, examples, more_missing)``.
-
-    Keys are trimmed text, case-sensitive; a null or blank child key counts as
-    valid. ``examples`` are the ``k`` smallest missing keys in binary text order.
-    """
+def _checked_keys(child: DataFrame, col: str, parent: DataFrame, parent_col: str) -> DataFrame:
+    """Per distinct trimmed child key: its row count and whether it is broken."""
     parents = parent.select(key_text(F.col(parent_col)).alias("_key")).where(F.col("_key").isNotNull()).distinct()
     refs = child.select(key_text(F.col(col)).alias("_key"))
     checked = refs.join(parents.withColumn("_found", F.lit(True)), "_key", "left")
     broken = F.col("_key").isNotNull() & (F.col("_key") != "") & F.col("_found").isNull()
-    per_key = (checked.groupBy("_key").agg(F.count(F.lit(1)).alias("_n"),
-                                           F.max(broken.cast("int")).alias("_broken")))
-    missing = F.when(F.col("_broken") == 1, F.col("_key"))
-    summary = per_key.agg(
+    return checked.groupBy("_key").agg(F.count(F.lit(1)).alias("_n"), F.max(broken.cast("int")).alias("_broken"))
+
+
+def foreign_key_counts(child: DataFrame, col: str, parent: DataFrame, parent_col: str) -> DataFrame:
+    """One row ``(references, broken, distinct_missing)``, keys compared as
+    trimmed text; null and blank child keys count as valid."""
+    per_key = _checked_keys(child, col, parent, parent_col)
+    return per_key.agg(
         F.coalesce(F.sum("_n"), _zero()).cast("bigint").alias("references"),
         F.coalesce(F.sum(F.when(F.col("_broken") == 1, F.col("_n"))), _zero()).cast("bigint").alias("broken"),
-        F.count(missing).cast("bigint").alias("distinct_missing"),
-    )
+        F.count_if(F.col("_broken") == 1).cast("bigint").alias("distinct_missing"))
+
+
+def foreign_key(child: DataFrame, col: str, parent: DataFrame, parent_col: str, k: int = 10) -> DataFrame:
+    """One row ``(references, broken, distinct_missing, examples, more_missing)``.
+
+    Keys are trimmed text, case-sensitive; a null or blank child key counts as
+    valid. ``examples`` are the ``k`` smallest missing keys in binary text order.
+    """
+    per_key = _checked_keys(child, col, parent, parent_col)
+    summary = foreign_key_counts(child, col, parent, parent_col)
     # Only the k smallest missing keys are gathered, through a bounded top-k.
     smallest = (per_key.where(F.col("_broken") == 1).select("_key").orderBy("_key").limit(k)
                 .agg(F.coalesce(F.array_sort(F.collect_list("_key")), F.array().cast("array<string>"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from annocurate.functions import schemas as S
@@ -76,7 +76,7 @@ def audit_foreign_key(spark: SparkSession, root: str) -> DataFrame:
 
 def audit_constraints(spark: SparkSession, root: str) -> DataFrame:
     """What the target schema forbids in the compound and mechanism tables."""
-    b = Build(spark, root)
+    b = Build(spark, root, materialize=True)
     return audits.constraint_violations(b.compound_table(), S.PUBCHEM_COMPOUNDS).unionByName(
         audits.constraint_violations(b.mechanism_table(), S.CHEMBL_MECHANISM))
 
@@ -90,40 +90,41 @@ def audit_report(spark: SparkSession, root: str) -> DataFrame:
     """Row counts, duplicate checks and foreign-key checks over the five compound-side outputs.
 
     Returns ``(table_name, check_name, status, metric, value)``; checks on an
-    empty table are ``skipped`` with value 0."""
-    tables = output_tables(Build(spark, root))
-    sizes = {n: df.agg(F.count(F.lit(1)).alias("_rows")) for n, df in tables.items()}
-    parts = []
-
-    def metrics(name: str, df: DataFrame, check: str, cols: list[tuple[str, str]], always_ok: bool,
-                empty_of: list[str]) -> DataFrame:
-        out = df
-        for i, t in enumerate(empty_of):
-            out = out.crossJoin(sizes[t].select(F.col("_rows").alias(f"_n{i}")))
-        empty = F.lit(False)
-        for i in range(len(empty_of)):
-            empty = empty | (F.col(f"_n{i}") == 0)
-        rows = [F.struct(F.lit(metric).alias("metric"), F.col(c).cast("bigint").alias("value")) for metric, c in cols]
-        exploded = out.select(empty.alias("_empty"), F.explode(F.array(*rows)).alias("m"))
-        status = (F.when(F.col("_empty"), "skipped").when(F.lit(always_ok) | (F.col("m.value") == 0), "ok")
-                  .otherwise("issue"))
-        return exploded.select(F.lit(name).alias("table_name"), F.lit(check).alias("check_name"),
-                               status.alias("status"), F.col("m.metric").alias("metric"),
-                               F.when(F.col("_empty"), F.lit(0)).otherwise(F.col("m.value"))
-                               .cast("bigint").alias("value"))
-
-    for name, df in tables.items():
-        parts.append(metrics(name, sizes[name], "rows", [("rows", "_rows")], True, [name]))
-        parts.append(metrics(name, audits.duplicate_rows(df), "duplicate_rows",
-                             [("surplus_rows", "surplus_rows")], False, [name]))
-        parts.append(metrics(name, audits.duplicate_keys(df, OUTPUT_KEYS[name]), "duplicate_keys",
-                             [("duplicated_keys", "duplicated_keys"), ("surplus_rows", "surplus_key_rows")],
-                             False, [name]))
+    empty table are ``skipped`` with value 0. Each table costs two grouped
+    aggregations (identical rows, keys) and each foreign key one join."""
+    tables = output_tables(Build(spark, root, materialize=True))
+    per_table = _union([
+        audits.duplicate_rows(df, with_rows=True).crossJoin(audits.duplicate_keys(df, OUTPUT_KEYS[name]))
+        .select(F.lit(name).alias("table_name"), "rows", "surplus_rows", "duplicated_keys", "surplus_key_rows")
+        for name, df in tables.items()])
+    sizes = per_table.select(F.col("table_name").alias("_t"), F.col("rows").alias("_rows"))
+
+    def metric(name: str, check: str, col: str) -> Column:
+        return F.struct(F.lit(check).alias("check_name"), F.lit(name).alias("metric"), F.col(col).alias("value"))
+
+    table_rows = per_table.select(
+        "table_name", (F.col("rows") == 0).alias("_empty"),
+        F.explode(F.array(metric("rows", "rows", "rows"), metric("surplus_rows", "duplicate_rows", "surplus_rows"),
+                          metric("duplicated_keys", "duplicate_keys", "duplicated_keys"),
+                          metric("surplus_rows", "duplicate_keys", "surplus_key_rows"))).alias("m"))
+    fk_parts = []
     for child, col, parent, parent_col in OUTPUT_FOREIGN_KEYS:
-        fk = audits.foreign_key(tables[child], col, tables[parent], parent_col)
-        parts.append(metrics(child, fk, f"foreign_key:{col}->{parent}.{parent_col}",
-                             [("references", "references"), ("broken", "broken"),
-                              ("distinct_missing", "distinct_missing")], False, [child, parent]))
-    out = _union(parts)
-    return out.withColumn("status", F.when((F.col("status") == "issue") & (F.col("metric") == "references"), "ok")
-                          .otherwise(F.col("status")))
+        fk = audits.foreign_key_counts(tables[child], col, tables[parent], parent_col)
+        fk_parts.append(fk.select(F.lit(child).alias("table_name"), F.lit(parent).alias("_parent"),
+                                  F.lit(f"foreign_key:{col}->{parent}.{parent_col}").alias("_check"),
+                                  "references", "broken", "distinct_missing"))
+    fks = (_union(fk_parts)
+           .join(sizes.withColumnRenamed("_rows", "_child_rows"), F.col("table_name") == F.col("_t")).drop("_t")
+           .join(sizes.withColumnRenamed("_rows", "_parent_rows"), F.col("_parent") == F.col("_t")).drop("_t"))
+    fk_rows = fks.select(
+        "table_name", ((F.col("_child_rows") == 0) | (F.col("_parent_rows") == 0)).alias("_empty"),
+        F.explode(F.array(*[F.struct(F.col("_check").alias("check_name"), F.lit(m).alias("metric"),
+                                     F.col(m).alias("value")) for m in ("references", "broken", "distinct_missing")]))
+        .alias("m"))
+    rows = table_rows.unionByName(fk_rows)
+    always_ok = F.col("m.metric").isin("rows", "references")
+    status = (F.when(F.col("_empty"), "skipped").when(always_ok | (F.col("m.value") == 0), "ok")
+              .otherwise("issue"))
+    return rows.select("table_name", F.col("m.check_name").alias("check_name"), status.alias("status"),
+                       F.col("m.metric").alias("metric"),
+                       F.when(F.col("_empty"), F.lit(0)).otherwise(F.col("m.value")).cast("bigint").alias("value"))

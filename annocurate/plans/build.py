@@ -3,7 +3,8 @@
 ``Build`` hands out each derived table as a DataFrame, built once per handle,
 so jobs that need the same step (the cohort, the decided responses of an
 endpoint, the compound table) share one plan and Spark reuses its exchanges.
-Nothing here runs a Spark action.
+Nothing here runs a Spark action unless the build is asked to materialize
+shared tables (multi-table jobs do, to compute each shared table once).
 """
 
 from __future__ import annotations
@@ -35,15 +36,26 @@ def run_stamp(as_of: str | None = None) -> Column:
 class Build:
     """Derived tables of one build over the landed tables under ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str, as_of: str | None = None):
+    def __init__(self, spark: SparkSession, root: str, as_of: str | None = None, materialize: bool = False):
+        """``materialize``: store the tables that several outputs share (the
+        compound, link, assay, toxicity and synonym tables) once, as reliable
+        checkpoints in the shared folder, instead of recomputing their JSON
+        parsing and joins for every output of a multi-table job."""
         self.spark = spark
         self.landed = Landed(spark, root)
         self.as_of = as_of
+        self.materialize = materialize
         self._memo: dict[str, DataFrame] = {}
+        if materialize:
+            from annocurate.sources import workspace
+            workspace.shared_root(spark)
 
-    def _once(self, key: str, build) -> DataFrame:
+    def _once(self, key: str, build, shared: bool = False) -> DataFrame:
         if key not in self._memo:
-            self._memo[key] = build()
+            df = build()
+            if shared and self.materialize:
+                df = df.checkpoint(eager=True)
+            self._memo[key] = df
         return self._memo[key]
 
     def t(self, name: str) -> DataFrame:
@@ -112,12 +124,12 @@ class Build:
     def cid_compounds(self) -> DataFrame:
         """CID job compound table: one row per cohort CID with properties."""
         return self._once("cid_compounds", lambda: self._enrich(
-            self.cohort().join(cohort.first_names(self.drugs()), "cid", "left")))
+            self.cohort().join(cohort.first_names(self.drugs()), "cid", "left")), shared=True)
 
     def name_compounds(self) -> DataFrame:
         """Name job compound table: one row per resolved ``(cid, name)``."""
         return self._once("name_compounds", lambda: self._enrich(
-            self.name_cids().select("cid", F.col("name").alias("mapped_name"))))
+            self.name_cids().select("cid", F.col("name").alias("mapped_name"))), shared=True)
 
     def clean_steps(self) -> list[tuple[str, DataFrame]]:
         """The cleaning steps of the name job's compounds, each with its output."""
@@ -143,8 +155,9 @@ class Build:
             src = (self.cid_compounds()
                    .withColumn("fda_approval", F.lit(None).cast("boolean"))
                    .withColumn("date_added", self.stamp()))
-            return dedup.keep_first(src, ["cid"], ["mapped_name"]).select(*S.PUBCHEM_COMPOUNDS.names)
-        return self._once("compound_table", build)
+            # cid_compounds is one row per CID by construction, so no deduplication shuffle.
+            return src.select(*S.PUBCHEM_COMPOUNDS.names)
+        return self._once("compound_table", build, shared=True)
 
     # ------------------------------------------------------------ synonyms
 
@@ -167,7 +180,7 @@ class Build:
                     .select("pubchem_cid", F.col("_s.synonym").alias("synonym"),
                             F.col("_s.syn_pos").alias("syn_pos"), F.col("_s.origin").alias("origin"))
                     .select("synonym", "pubchem_cid", "syn_pos", "origin"))
-        return self._once("synonyms", build)
+        return self._once("synonyms", build, shared=True)
 
     def synonym_rows(self, cids: DataFrame) -> DataFrame:
         """Loadable synonym rows for the compounds in ``cids`` (column ``cid``)."""
@@ -184,7 +197,7 @@ class Build:
     # ------------------------------------------------------------ assays
 
     def assay_links(self) -> DataFrame:
-        return self._once("assay_links", lambda: extract.assay_links(self.docs(extract.ASSAY_SUMMARY)))
+        return self._once("assay_links", lambda: extract.assay_links(self.docs(extract.ASSAY_SUMMARY)), shared=True)
 
     def allow_list(self) -> DataFrame:
         return self._once("allow_list", lambda: lists.allowlist_aids(self.t("list_lines")))
@@ -212,7 +225,7 @@ class Build:
         return self._once("cid_links", lambda: self.allowed(
             self.assay_links().join(self.cohort().select(F.col("cid").alias("pubchem_cid")),
                                     "pubchem_cid", "left_semi"),
-            empty_keeps_all=False).select("pubchem_cid", "bioassay_aid"))
+            empty_keeps_all=False).select("pubchem_cid", "bioassay_aid"), shared=True)
 
     def assay_details(self) -> DataFrame:
         return self._once("assay_details", lambda: extract.assay_details(self.docs(extract.ASSAY_DESCRIPTION)))
@@ -236,14 +249,14 @@ class Build:
         def build():
             aids = self.assay_links().select(F.col("bioassay_aid").alias("_key_aid")).distinct()
             return (self.assay_records().join(aids, "_key_aid", "left_semi").select(*S.BIOASSAYS.names))
-        return self._once("assay_table", build)
+        return self._once("assay_table", build, shared=True)
 
     def purged_links(self) -> DataFrame:
         """CID-job links whose compound and assay both exist."""
         return self._once("purged_links", lambda: (
             self.cid_links().where(F.col("pubchem_cid").isNotNull() & F.col("bioassay_aid").isNotNull())
             .join(self.cid_compounds().select(F.col("cid").alias("pubchem_cid")), "pubchem_cid", "left_semi")
-            .join(self.assay_table().select(F.col("aid").alias("bioassay_aid")), "bioassay_aid", "left_semi")))
+            .join(self.assay_table().select(F.col("aid").alias("bioassay_aid")), "bioassay_aid", "left_semi")), shared=True)
 
     # ------------------------------------------------------------ toxicity
 
@@ -254,7 +267,7 @@ class Build:
         """A row for every cohort CID, nulls where no record could be read."""
         return self._once("toxicity_table", lambda: (
             self.cohort().select(F.col("cid").alias("pubchem_cid"))
-            .join(self.toxicity_records(), "pubchem_cid", "left").select(*S.TOXICITY.names)))
+            .join(self.toxicity_records(), "pubchem_cid", "left").select(*S.TOXICITY.names)), shared=True)
 
     # ------------------------------------------------------------ mechanisms
 
@@ -267,7 +280,7 @@ class Build:
             flat = [F.col(f"variant_sequence.{f}").alias(f"variant_sequence_{f}") for f in S.VARIANT_SEQUENCE_FIELDS]
             return rows.select(*[c for c in S.CHEMBL_MECHANISM.names if not c.startswith("variant_sequence_")],
                                *flat).select(*S.CHEMBL_MECHANISM.names)
-        return self._once("mechanism_table", build)
+        return self._once("mechanism_table", build, shared=True)
 
     # ------------------------------------------------------------ cell lines
 

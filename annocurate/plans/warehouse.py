@@ -29,7 +29,7 @@ def _counts(tables: list[tuple[str, DataFrame]], column: str, with_order: bool)
 
 def seed_warehouse(spark: SparkSession, root: str) -> DataFrame:
     """Rows per table of the ten annotation tables, in load order."""
-    return _counts(Build(spark, root).loaded_tables(), "rows_loaded", True)
+    return _counts(Build(spark, root, materialize=True).loaded_tables(), "rows_loaded", True)
 
 
 def run_seed_warehouse(spark: SparkSession, root: str, target: str, jdbc_url: str | None = None,
@@ -42,7 +42,7 @@ def run_seed_warehouse(spark: SparkSession, root: str, target: str, jdbc_url: st
     JDBC and created with its declared column types when absent. Returns
     ``{"violations": [...], "rows": {table: rows}}``.
     """
-    b = Build(spark, root)
+    b = Build(spark, root, materialize=True)
     violations = [r.asDict() for r in audits.constraint_violations(b.compound_table(), S.PUBCHEM_COMPOUNDS)
                   .unionByName(audits.constraint_violations(b.mechanism_table(), S.CHEMBL_MECHANISM)).collect()]
     rows = {}
@@ -77,7 +77,7 @@ def compound_profile(spark: SparkSession, root: str) -> DataFrame:
 
     Each child table is aggregated per compound before the joins, so a
     compound with many children never multiplies rows."""
-    b = Build(spark, root)
+    b = Build(spark, root, materialize=True)
     compounds = b.compound_table().select("cid", "molecule_chembl_id")
     syn = (b.cid_synonyms().groupBy(F.col("pubchem_cid").alias("cid"))
            .agg(F.array_sort(F.collect_list("synonym")).alias("synonyms")))
@@ -135,7 +135,7 @@ CASCADE_TABLES = ("pubchem_compounds", "compound_synonyms", "compound_bioassays"
 def cascade_delete_compounds(spark: SparkSession, root: str, cids: DataFrame | None = None) -> DataFrame:
     """Rows removed and left per affected table after deleting compounds
     (default: loaded compounds without a ChEMBL ID)."""
-    b = Build(spark, root)
+    b = Build(spark, root, materialize=True)
     tables = dict(b.loaded_tables())
     if cids is None:
         cids = tables["pubchem_compounds"].where(F.col("molecule_chembl_id").isNull()).select("cid")
@@ -152,10 +152,10 @@ def cascade_delete_compounds(spark: SparkSession, root: str, cids: DataFrame | N
 
 def export_loaded_tables_csv(spark: SparkSession, root: str) -> DataFrame:
     """Rows per loaded table, as the CSV export writes them."""
-    return _counts(Build(spark, root).loaded_tables(), "rows_written", False)
+    return _counts(Build(spark, root, materialize=True).loaded_tables(), "rows_written", False)
 
 
 def run_export_csv(spark: SparkSession, root: str, out_dir: str) -> dict[str, int]:
     """Overwrite one headed UTF-8 CSV output per loaded table under ``out_dir``;
     returns the rows written per table, counted during the write."""
-    return {name: sinks.write_csv(df, f"{out_dir}/{name}") for name, df in Build(spark, root).loaded_tables()}
+    return {name: sinks.write_csv(df, f"{out_dir}/{name}") for name, df in Build(spark, root, materialize=True).loaded_tables()}
