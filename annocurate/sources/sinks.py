@@ -158,17 +158,13 @@ def rewrite_table(table: VersionedTable, transform, initial: DataFrame | None =
             "rows_out": rows_out, "rows_removed": rows_in - rows_out}
 
 
-def _jdbc_type(spark_type: str, max_len: int | None) -> str:
-    if spark_type == "string":
-        return f"VARCHAR({max_len})" if max_len else "TEXT"
-    return {"bigint": "BIGINT", "int": "INTEGER", "double": "DOUBLE", "boolean": "BOOLEAN",
-            "timestamp": "TIMESTAMP"}[spark_type]
-
-
 def write_jdbc(df: DataFrame, spec: TableSpec, url: str, properties: dict[str, str] | None = None) -> None:
     """Append ``df`` to ``spec.name`` over JDBC, creating it with the declared
     column types when absent. The caller supplies the URL and credentials."""
     props = dict(properties or {})
-    props.setdefault("createTableColumnTypes",
-                     ", ".join(f"{c.name} {_jdbc_type(c.type, c.max_len)}" for c in spec.columns))
+    # Declared text lengths become VARCHAR(n); other columns take the
+    # database dialect's type for their Spark type.
+    sized = [f"{c.name} VARCHAR({c.max_len})" for c in spec.columns if c.type == "string" and c.max_len]
+    if sized:
+        props.setdefault("createTableColumnTypes", ", ".join(sized))
     df.select(*spec.names).write.jdbc(url, spec.name, mode="append", properties=props)
