@@ -37,24 +37,29 @@ class Build:
     """Derived tables of one build over the landed tables under ``root``."""
 
     def __init__(self, spark: SparkSession, root: str, as_of: str | None = None, materialize: bool = False):
-        """``materialize``: store the tables that several outputs share (the
-        compound, link, assay, toxicity and synonym tables) once, as reliable
-        checkpoints in the shared folder, instead of recomputing their JSON
-        parsing and joins for every output of a multi-table job."""
+        """``materialize``: write the tables that several outputs share (the
+        compound, link, assay, toxicity and synonym tables) once, as Parquet
+        in a fresh run folder under the shared folder (``spark.checkpoint.dir``),
+        and read them back, instead of recomputing their JSON parsing and
+        joins for every output of a multi-table job. The written tables also
+        cut the lineage, so a lost executor recomputes from them."""
         self.spark = spark
         self.landed = Landed(spark, root)
         self.as_of = as_of
         self.materialize = materialize
         self._memo: dict[str, DataFrame] = {}
+        self._folder = None
         if materialize:
             from annocurate.sources import workspace
-            workspace.shared_root(spark)
+            self._folder = workspace.run_folder(spark, "build")
 
     def _once(self, key: str, build, shared: bool = False) -> DataFrame:
         if key not in self._memo:
             df = build()
             if shared and self.materialize:
-                df = df.checkpoint(eager=True)
+                path = f"{self._folder}/{key}"
+                df.write.mode("errorifexists").parquet(path)
+                df = self.spark.read.parquet(path)
             self._memo[key] = df
         return self._memo[key]
 
