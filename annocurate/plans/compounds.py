@@ -135,3 +135,30 @@ def structures_in_allowed_assays(spark: SparkSession, root: str) -> DataFrame:
             .join(counts, "cid", "left")
             .select("inchikey", "cid", "mapped_name",
                     F.coalesce("allowed_assays", F.lit(0)).cast("bigint").alias("allowed_assays")))
+
+
+def run_name_job(spark: SparkSession, root: str, out_dir: str) -> dict[str, int]:
+    """Write the name job's compound, synonym and assay-link tables as CSV.
+
+    Fails when no dataset drug name resolves to a compound. Returns rows written.
+    """
+    b = Build(spark, root, materialize=True)
+    if b.name_cids().isEmpty():
+        raise ValueError("no drug name resolved to a compound ID")
+    from annocurate.sources import sinks
+    return {"compounds": sinks.write_csv(b.name_compounds(), f"{out_dir}/compounds"),
+            "synonyms": sinks.write_csv(b.name_synonyms(), f"{out_dir}/synonyms"),
+            "assay_links": sinks.write_csv(b.name_links(), f"{out_dir}/assay_links")}
+
+
+def run_cleaning_job(spark: SparkSession, root: str, table_dir: str) -> list[dict]:
+    """Clean the name job's compounds into a new version of the table kept under
+    ``table_dir`` (the previous version stays readable) and report rows in and
+    out of each step."""
+    from annocurate.sources import sinks
+    b = Build(spark, root, materialize=True)
+    table = sinks.VersionedTable(spark, table_dir)
+    if table.current() is None:
+        table.write(b.name_compounds())
+    table.write(b.clean_compounds())
+    return [r.asDict() for r in row_accounting(spark, root).orderBy("step_no").collect()]

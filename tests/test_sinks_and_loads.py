@@ -115,3 +115,11 @@ def test_audit_report_statuses(spark, sf_small):
     rep = audit.audit_report(spark, sf_small).collect()
     assert {r.status for r in rep} <= {"ok", "issue", "skipped"}
     assert all(r.status == "ok" for r in rep if r.metric in ("rows", "references") and r.value > 0)
+
+
+def test_cid_job_append_is_idempotent(spark, sf_small, scratch):
+    from annocurate.streaming.appends import run_cid_job
+    first = run_cid_job(spark, sf_small, f"{scratch}/cid")
+    again = run_cid_job(spark, sf_small, f"{scratch}/cid")
+    assert all(v == 0 for v in again.values())
+    assert spark.read.parquet(f"{scratch}/cid/compounds").count() == first["compounds"]
