@@ -39,3 +39,13 @@ def field_catalog_pivot(spark: SparkSession, root: str) -> DataFrame:
     distinct query over a table of field names)."""
     fields = Landed(spark, root).table("resource_fields").select("resource", "pos", "field").distinct()
     return fields.groupBy("pos").pivot("resource").agg(F.first("field")).orderBy("pos")
+
+
+# Reference SQL (DuckDB, over a view named like the landed table) stating the
+# same result, used to test the export.
+FIELD_CATALOG_EXPORT_SQL = """
+select resource, list(field order by pos) as fields
+from (select distinct resource, pos, field from resource_fields)
+where resource <> 'document_term'
+group by resource
+"""

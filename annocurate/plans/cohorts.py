@@ -28,3 +28,32 @@ def harvest_drug_vocabulary(spark: SparkSession, root: str) -> DataFrame:
 def batch_request_keys(spark: SparkSession, root: str, size: int = 10) -> DataFrame:
     """The ascending cohort CIDs in consecutive batches of ``size``."""
     return ordering.batches(cohort.cohort_union(Landed(spark, root).table("dataset_drugs")), "cid", size)
+
+
+# Reference SQL (DuckDB, over views named like the landed tables) stating the
+# same results, used to test the jobs above.
+DECIMAL_CID_SQL = (r"case when regexp_full_match(trim(pubchem_cid, ' '||chr(9)||chr(13)||chr(10)), "
+                   r"'[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?') "
+                   r"then cast(trunc(cast(trim(pubchem_cid, ' '||chr(9)||chr(13)||chr(10)) as double)) as bigint) end")
+
+COHORT_CID_UNION_SQL = f"""
+select distinct {DECIMAL_CID_SQL} as cid
+from dataset_drugs
+where {DECIMAL_CID_SQL} is not null
+"""
+
+COHORT_CID_OVERLAP_SQL = f"""
+with sizes as (select dataset, count(*) n from dataset_drugs group by dataset),
+picked as (select dataset from sizes order by n desc, dataset limit 3),
+cids as (select distinct dataset, {DECIMAL_CID_SQL} as cid from dataset_drugs
+         where dataset in (select dataset from picked) and {DECIMAL_CID_SQL} is not null)
+select cid from cids group by cid having count(distinct dataset) = (select count(*) from picked)
+"""
+
+HARVEST_DRUG_VOCABULARY_SQL = """
+with flags as (select dataset, bool_or(treatment_id is not null) as use_treatment
+               from dataset_drugs group by dataset)
+select distinct case when f.use_treatment then d.treatment_id else d.drug_name end as drug
+from dataset_drugs d join flags f using (dataset)
+where (case when f.use_treatment then d.treatment_id else d.drug_name end) is not null
+"""

@@ -14,6 +14,7 @@ from annocurate.functions import schemas as S
 from annocurate.functions.text import first_before, has_token, strip, strip_quotes as strip_quotes_expr
 from annocurate.operators import audits, cohort, dedup
 from annocurate.plans.build import DRUG_INFO_TOKEN, Build
+from annocurate.plans.cohorts import DECIMAL_CID_SQL
 from annocurate.sources.landed import Landed
 
 # Text columns of the property table shown by the quote-stripping job.
@@ -162,3 +163,64 @@ def run_cleaning_job(spark: SparkSession, root: str, table_dir: str) -> list[dic
         table.write(b.name_compounds())
     table.write(b.clean_compounds())
     return [r.asDict() for r in row_accounting(spark, root).orderBy("step_no").collect()]
+
+
+# Reference SQL (DuckDB, over views named like the landed tables) stating the
+# same results, used to test the jobs above.
+_WS = "' '||chr(9)||chr(13)||chr(10)"
+
+DROP_INCOMPLETE_COMPOUNDS_SQL = f"""
+select CID as cid, fetched_at, InChIKey as inchikey, SMILES as smiles
+from compound_props
+where trim(InChIKey, {_WS}) <> '' and trim(SMILES, {_WS}) <> ''
+"""
+
+STRIP_QUOTES_SQL = f"""
+select CID as cid, fetched_at,
+       trim(replace(Title, '"', ''), {_WS}) as title,
+       trim(replace(IUPACName, '"', ''), {_WS}) as iupac_name,
+       trim(replace(InChIKey, '"', ''), {_WS}) as inchikey,
+       trim(replace(SMILES, '"', ''), {_WS}) as smiles,
+       trim(replace(AnnotationTypes, '"', ''), {_WS}) as annotation_types
+from compound_props
+"""
+
+DRUG_LIKE_FLAG_SQL = f"""
+select CID as cid, fetched_at, AnnotationTypes as annotation_types,
+       coalesce(list_bool_or(list_transform(string_split(AnnotationTypes, '|'),
+                                            lambda t: lower(trim(t, {_WS})) = 'drug and medication information')),
+                false) as drug_like
+from compound_props
+"""
+
+FIRST_CHEMBL_ID_SQL = """
+select cid, chembl_ids,
+       case when chembl_ids is null or chembl_ids = '' then null else split_part(chembl_ids, ';', 1) end
+         as molecule_chembl_id
+from chembl_xref
+"""
+
+DUPLICATE_KEY_EXAMPLES_SQL = """
+select CID as cid, count(*) as rows, min(fetched_at) as first_seen
+from compound_props group by CID having count(*) > 1
+order by first_seen, cid limit 10
+"""
+
+NAME_TO_FIRST_CID_SQL = f"""
+with flags as (select dataset, bool_or(treatment_id is not null) as use_treatment
+               from dataset_drugs group by dataset),
+names as (select distinct trim(case when f.use_treatment then d.treatment_id else d.drug_name end, {_WS}) as name
+          from dataset_drugs d join flags f using (dataset)),
+firsts as (select lookup_key, arg_min(value, pos) as cid from id_lookup
+           where namespace = 'compound name->cids' and value is not null group by lookup_key)
+select n.name, f.cid from names n join firsts f on f.lookup_key = lower(n.name)
+where n.name is not null and n.name <> ''
+"""
+
+COMPOUNDS_WITHOUT_PROPERTIES_SQL = f"""
+with c as (select dataset, {DECIMAL_CID_SQL} as cid
+           from dataset_drugs)
+select cid, list_sort(list(distinct dataset)) as datasets, count(*) as rows
+from c where cid is not null and cid not in (select CID from compound_props)
+group by cid
+"""

@@ -87,3 +87,17 @@ def run_resolver(spark: SparkSession, root: str, out_dir: str) -> dict:
         return {"processed": int(obs.get["processed"]), "mapped": int(obs.get["mapped"])}
     finally:
         resolved.unpersist()
+
+
+# Reference SQL (DuckDB, over a view named like the landed table) stating the
+# same result for the default namespace, used to test the lookup.
+LOOKUP_NAMESPACE_IDS_SQL = """
+with firsts as (select lookup_key, value, min(pos) as p from id_lookup
+                where namespace = 'sid->cids' and value is not null group by lookup_key, value),
+keys as (select distinct lookup_key from id_lookup where namespace = 'sid->cids')
+select k.lookup_key,
+       coalesce(list(f.value order by f.p) filter (where f.value is not null), []::bigint[]) as ids,
+       case when count(f.value) > 0 then 'ok' else 'sid->cids returned no CIDs' end as message
+from keys k left join firsts f using (lookup_key)
+group by k.lookup_key
+"""

@@ -42,3 +42,33 @@ def extract_lookup_ids(spark: SparkSession, root: str) -> DataFrame:
     for prefix in extract.LOOKUP_ENDPOINT_PREFIXES[1:]:
         is_lookup = is_lookup | F.col("endpoint").startswith(prefix)
     return extract.lookup_index(R.documents(responses, is_lookup))
+
+
+# Reference SQL (DuckDB, over views named like the landed tables) stating the
+# same results, used to test the jobs above.
+RESPONSE_OUTCOMES_SQL = """
+with rows as (select distinct * from api_responses),
+keys as (select distinct endpoint, request_key from rows),
+deciding as (
+  select endpoint, request_key, status, body,
+         row_number() over (partition by endpoint, request_key order by fetched_at desc, response_id desc) as r
+  from rows
+  where attempt <= 6 and status is not null and status not in (429, 500, 502, 503, 504))
+select k.endpoint, k.request_key,
+       case when d.status = 200 and (k.endpoint = 'pubchem/compound/cid/synonyms/txt'
+                                     or coalesce(json_valid(d.body), false)) then d.body end as body,
+       case when d.status is null then 'Retries exhausted'
+            when d.status = 200 then case when k.endpoint = 'pubchem/compound/cid/synonyms/txt'
+                                           or coalesce(json_valid(d.body), false) then null else 'Invalid JSON' end
+            when d.status = 404 then '404 (not found)'
+            when d.status = 400 then '400 (bad request)'
+            else 'HTTP ' || d.status end as error
+from keys k left join (select * from deciding where r = 1) d using (endpoint, request_key)
+"""
+
+LATE_LANDED_RESPONSES_SQL = """
+select endpoint, count(*) as rows,
+       count(*) filter (where epoch_us(landed_at) - epoch_us(fetched_at) > 86400000000) as late,
+       max(epoch_us(landed_at) - epoch_us(fetched_at)) / 3600000000.0 as max_delay_hours
+from api_responses group by endpoint
+"""
