@@ -37,8 +37,9 @@ class Build:
     """Derived tables of one build over the landed tables under ``root``."""
 
     def __init__(self, spark: SparkSession, root: str, as_of: str | None = None, materialize: bool = False):
-        """``materialize``: write the tables that several outputs share (the
-        compound, link, assay, toxicity and synonym tables) once, as Parquet
+        """``materialize``: write the tables that several outputs share and
+        that parse response bodies (the cohort compounds with their phases, the
+        synonyms, links, assays and toxicity records) once, as Parquet
         in a fresh run folder under the shared folder (``spark.checkpoint.dir``),
         and read them back, instead of recomputing their JSON parsing and
         joins for every output of a multi-table job. The written tables also
@@ -134,7 +135,7 @@ class Build:
     def name_compounds(self) -> DataFrame:
         """Name job compound table: one row per resolved ``(cid, name)``."""
         return self._once("name_compounds", lambda: self._enrich(
-            self.name_cids().select("cid", F.col("name").alias("mapped_name"))), shared=True)
+            self.name_cids().select("cid", F.col("name").alias("mapped_name"))))
 
     def clean_steps(self) -> list[tuple[str, DataFrame]]:
         """The cleaning steps of the name job's compounds, each with its output."""
@@ -162,7 +163,7 @@ class Build:
                    .withColumn("date_added", self.stamp()))
             # cid_compounds is one row per CID by construction, so no deduplication shuffle.
             return src.select(*S.PUBCHEM_COMPOUNDS.names)
-        return self._once("compound_table", build, shared=True)
+        return self._once("compound_table", build)
 
     # ------------------------------------------------------------ synonyms
 
@@ -230,7 +231,7 @@ class Build:
         return self._once("cid_links", lambda: self.allowed(
             self.assay_links().join(self.cohort().select(F.col("cid").alias("pubchem_cid")),
                                     "pubchem_cid", "left_semi"),
-            empty_keeps_all=False).select("pubchem_cid", "bioassay_aid"), shared=True)
+            empty_keeps_all=False).select("pubchem_cid", "bioassay_aid"))
 
     def assay_details(self) -> DataFrame:
         return self._once("assay_details", lambda: extract.assay_details(self.docs(extract.ASSAY_DESCRIPTION)))
@@ -261,7 +262,7 @@ class Build:
         return self._once("purged_links", lambda: (
             self.cid_links().where(F.col("pubchem_cid").isNotNull() & F.col("bioassay_aid").isNotNull())
             .join(self.cid_compounds().select(F.col("cid").alias("pubchem_cid")), "pubchem_cid", "left_semi")
-            .join(self.assay_table().select(F.col("aid").alias("bioassay_aid")), "bioassay_aid", "left_semi")), shared=True)
+            .join(self.assay_table().select(F.col("aid").alias("bioassay_aid")), "bioassay_aid", "left_semi")))
 
     # ------------------------------------------------------------ toxicity
 
@@ -285,7 +286,7 @@ class Build:
             flat = [F.col(f"variant_sequence.{f}").alias(f"variant_sequence_{f}") for f in S.VARIANT_SEQUENCE_FIELDS]
             return rows.select(*[c for c in S.CHEMBL_MECHANISM.names if not c.startswith("variant_sequence_")],
                                *flat).select(*S.CHEMBL_MECHANISM.names)
-        return self._once("mechanism_table", build, shared=True)
+        return self._once("mechanism_table", build)
 
     # ------------------------------------------------------------ cell lines
 
