@@ -262,7 +262,8 @@ class Build:
         return self._once("purged_links", lambda: (
             self.cid_links().where(F.col("pubchem_cid").isNotNull() & F.col("bioassay_aid").isNotNull())
             .join(self.cid_compounds().select(F.col("cid").alias("pubchem_cid")), "pubchem_cid", "left_semi")
-            .join(self.assay_table().select(F.col("aid").alias("bioassay_aid")), "bioassay_aid", "left_semi")))
+            .join(self.assay_table().select(F.col("aid").alias("bioassay_aid")), "bioassay_aid", "left_semi")
+            .select("pubchem_cid", "bioassay_aid")))
 
     # ------------------------------------------------------------ toxicity
 
