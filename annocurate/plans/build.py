@@ -40,19 +40,18 @@ class Build:
         """``materialize``: write the tables that several outputs share and
         that parse response bodies (the cohort compounds with their phases, the
         synonyms, links, assays and toxicity records) once, as Parquet
-        in a fresh run folder under the shared folder (``spark.checkpoint.dir``),
-        and read them back, instead of recomputing their JSON parsing and
+        in a fresh run folder under the shared folder (``spark.checkpoint.dir``;
+        without it they are recomputed), and read them back, instead of recomputing their JSON parsing and
         joins for every output of a multi-table job. The written tables also
         cut the lineage, so a lost executor recomputes from them."""
         self.spark = spark
         self.landed = Landed(spark, root)
         self.as_of = as_of
-        self.materialize = materialize
+        from annocurate.sources import workspace
+        # Without a shared folder the shared tables are simply recomputed.
+        self.materialize = materialize and workspace.shared_root(spark) is not None
         self._memo: dict[str, DataFrame] = {}
-        self._folder = None
-        if materialize:
-            from annocurate.sources import workspace
-            self._folder = workspace.run_folder(spark, "build")
+        self._folder = workspace.run_folder(spark, "build") if self.materialize else None
 
     def _once(self, key: str, build, shared: bool = False) -> DataFrame:
         if key not in self._memo:

@@ -38,12 +38,14 @@ def run_cell_registration(spark: SparkSession, root: str, list_path: str) -> Dat
     """
     from annocurate.sources import filesystem, workspace
     b = Build(spark, root)
-    workspace.shared_root(spark)
     fresh = b.new_accessions()
     if filesystem.exists(spark, list_path):
         fresh = fresh.join(spark.read.parquet(list_path).select("cellosaurus_id"), "cellosaurus_id", "left_anti")
-    # Fix this run's additions before writing, so they can be reported afterwards.
-    fresh = fresh.checkpoint()
+    # Fix this run's additions in the shared folder before appending, so they
+    # can still be reported once the list holds them.
+    staged = f"{workspace.run_folder(spark, 'cell_registration')}/fresh"
+    fresh.write.parquet(staged)
+    fresh = spark.read.parquet(staged)
     sinks.append_new_rows(fresh, list_path, ["cellosaurus_id"])
     registered = b.t("cell_records").select(F.col("accession").alias("cellosaurus_id"))
     if filesystem.exists(spark, list_path):

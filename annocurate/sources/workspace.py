@@ -1,34 +1,36 @@
 """Where jobs write intermediate and run-scoped outputs.
 
-The shared folder is the one the cluster names in ``spark.checkpoint.dir``.
-Only a local session without that setting gets a private temporary folder.
+The shared folder is the one the cluster names in ``spark.checkpoint.dir``
+(or the context's checkpoint directory). Jobs never invent a folder of their
+own: without the setting, work that needs one either runs without
+intermediate tables or refuses to start.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
-def shared_root(spark: SparkSession) -> str:
+def shared_root(spark: SparkSession) -> str | None:
+    """The shared folder named by the session, or None when none is set."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if root:
-        return root.rstrip("/")
-    if spark.sparkContext.master.startswith("local"):
-        root = tempfile.mkdtemp(prefix="annocurate-")
-        spark.sparkContext.setCheckpointDir(root)
-        spark.conf.set("spark.checkpoint.dir", root)
-        return root
-    raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder for their outputs")
+    return root.rstrip("/") if root else None
+
+
+def require_shared_root(spark: SparkSession) -> str:
+    root = shared_root(spark)
+    if not root:
+        raise RuntimeError("spark.checkpoint.dir is not set; this job needs a shared folder for its outputs")
+    return root
 
 
 def run_folder(spark: SparkSession, name: str) -> str:
-    """A fresh folder for one run of job ``name`` under the shared root."""
+    """A fresh folder for one run of job ``name`` under the shared folder."""
     stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
-    return f"{shared_root(spark)}/annocurate/{name}/{stamp}-{uuid.uuid4().hex[:8]}"
+    return f"{require_shared_root(spark)}/annocurate/{name}/{stamp}-{uuid.uuid4().hex[:8]}"
 
 
 def run_timestamp() -> _dt.datetime:
