@@ -406,3 +406,43 @@ def first_names(root):
         if cid not in best or r["row_no"] < best[cid][0]:
             best[cid] = (r["row_no"], name)
     return {c: n for c, (_, n) in best.items()}
+
+
+def assay_details(root):
+    out = {}
+    for (ep, key), (body, err) in outcomes(root).items():
+        if ep != "pubchem/assay/aid/description":
+            continue
+        aid = as_int(key)
+        if aid is None:
+            continue
+        vals = (None, None, None, None)
+        if err is None:
+            doc = json.loads(body)
+            try:
+                d = doc["PC_AssayContainer"][0]["assay"]["descr"]
+            except Exception:
+                d = {}
+            d = d if isinstance(d, dict) else {}
+            tg = d.get("target") if isinstance(d.get("target"), list) and d.get("target") else [None]
+            t0 = tg[0] if isinstance(tg[0], dict) else {}
+            acc = t0.get("protein_accession")
+            if acc is None:
+                acc = (t0.get("mol_id") or {}).get("protein_accession") if isinstance(t0.get("mol_id"), dict) else None
+            src = d.get("aid_source") if isinstance(d.get("aid_source"), dict) else {}
+            db = src.get("db") if isinstance(src.get("db"), dict) else {}
+            name = src.get("name") if src.get("name") is not None else db.get("name")
+
+            def sid(level):
+                v = level.get("source_id")
+                if isinstance(v, dict):
+                    if v.get("str") is not None:
+                        return v["str"]
+                    i = v.get("id")
+                    return None if i is None or isinstance(i, (dict, list)) else str(i)
+                return None if v is None or isinstance(v, list) else str(v)
+            s = sid(src)
+            vals = (t0.get("name"), acc, name, s if s is not None else sid(db))
+        if aid not in out or err is None:
+            out[aid] = vals
+    return [(a,) + v for a, v in out.items()]

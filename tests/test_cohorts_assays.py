@@ -89,3 +89,30 @@ def test_structures_count_allowed_links(spark, sf_small):
     clean = compounds.clean_compound_table(spark, sf_small)
     assert got.count() == clean.count()
     assert got.where("allowed_assays < 0").isEmpty()
+
+
+def test_assay_details(spark, sf_small):
+    assert_same(assays.extract_assay_details(spark, sf_small), brute.assay_details(sf_small))
+
+
+def test_name_links_one_row_per_pair(spark, sf_small):
+    df = assays.annotate_names_assay_links(spark, sf_small)
+    assert df.groupBy("pubchem_cid", "bioassay_aid").count().where("count > 1").isEmpty()
+    names = {c for _, c in brute.name_to_first_cid(sf_small)}
+    assert {r.pubchem_cid for r in df.select("pubchem_cid").collect()} <= names
+
+
+def test_summary_laws(spark, sf_small):
+    from annocurate.plans import toxicity, responses
+    cohort = len(brute.cohort_union(sf_small))
+    assert sum(r.compounds for r in toxicity.liver_injury_distribution(spark, sf_small).collect()) == cohort
+    assert toxicity.build_toxicity_table(spark, sf_small).count() == cohort
+    n = compounds.annotate_cids_compounds(spark, sf_small).count()
+    assert sum(r.compounds for r in compounds.compounds_by_phase(spark, sf_small).collect()) == n
+    keys = {}
+    for (ep, _k) in brute.outcomes(sf_small):
+        keys[ep] = keys.get(ep, 0) + 1
+    per = {}
+    for r in responses.response_retry_summary(spark, sf_small).collect():
+        per[r.endpoint] = per.get(r.endpoint, 0) + r.requests
+    assert per == keys
