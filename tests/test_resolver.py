@@ -32,3 +32,25 @@ def test_every_method_and_miss_appears(spark):
     root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     methods = {r.method for r in resolver.resolve_identifier_lists(spark, root).select("method").distinct().collect()}
     assert {"compound/name", "none"} <= methods
+
+
+def test_two_hop(spark, sf_small):
+    idx = brute.lookup_table(sf_small)
+    want = []
+    for (ns, key), ids in idx.items():
+        if ns != "substance name->sids":
+            continue
+        sids = ids[:25]
+        cids = []
+        for s in sids:
+            cids.extend(idx.get(("sid->cids", str(s))) or [])
+        want.append((key, len(sids), list(dict.fromkeys(cids))))
+    assert_same(resolver.two_hop_sid_cids(spark, sf_small), want)
+
+
+def test_lookup_namespace_ids(spark, sf_small):
+    idx = brute.lookup_table(sf_small)
+    for ns in ("compound name->cids", "xref/RegistryID->sids"):
+        what = "SIDs" if ns.endswith("sids") else "CIDs"
+        want = [(k, ids, "ok" if ids else f"{ns} returned no {what}") for (n, k), ids in idx.items() if n == ns]
+        assert_same(resolver.lookup_namespace_ids(spark, sf_small, ns), want)
