@@ -5,12 +5,16 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 # Settings every job assumes: UTC timestamps, adaptive execution (runtime
-# broadcast of small sides, partition coalescing and skew-join splitting).
+# broadcast of sides measured small, partition coalescing and skew-join
+# splitting), and shuffle partitions sized by bytes rather than by count, so
+# the same jobs fit executor memory from a laptop to a large cluster.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.files.maxPartitionBytes": "128m",
     "spark.sql.ansi.enabled": "true",
 }
 
