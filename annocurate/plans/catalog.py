@@ -29,7 +29,7 @@ def field_catalog_export(spark: SparkSession, root: str,
 def write_field_catalog(spark: SparkSession, root: str, path: str,
                         excluded: Sequence[str] = EXCLUDED_RESOURCES) -> None:
     """Write one JSON line per resource: ``{"resource": ..., "fields": [...]}``."""
-    field_catalog_export(spark, root, excluded).orderBy("resource").write.mode("overwrite").json(path)
+    field_catalog_export(spark, root, excluded).orderBy("resource").write.mode("errorifexists").json(path)
 
 
 def field_catalog_pivot(spark: SparkSession, root: str) -> DataFrame:

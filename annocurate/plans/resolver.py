@@ -78,9 +78,10 @@ def run_resolver(spark: SparkSession, root: str, out_dir: str) -> dict:
     try:
         from pyspark.sql import Observation
         obs = Observation("coverage")
-        full = report(resolved).observe(obs, F.count(F.lit(1)).alias("processed"),
-                                        F.count_if(F.col("status") == "mapped").alias("mapped"))
-        sinks.write_csv(full.orderBy("file_name", "input_id"), f"{out_dir}/mapped")
+        # Observed after the sort, so the sort's sampling pass is not counted.
+        full = report(resolved).orderBy("file_name", "input_id").observe(
+            obs, F.count(F.lit(1)).alias("processed"), F.count_if(F.col("status") == "mapped").alias("mapped"))
+        sinks.write_csv(full, f"{out_dir}/mapped")
         unmapped = (resolved.where(F.col("status") == "unmapped")
                     .select("file_name", "input_id", "reason").orderBy("file_name", "first_line", "token_pos"))
         sinks.write_csv(unmapped, f"{out_dir}/unmapped")

@@ -55,19 +55,21 @@ def read_csv(spark: SparkSession, path: str, schema: str | None = None,
 
 
 def write_csv(df: DataFrame, path: str, null_value: str = "", single_file: bool = False) -> int:
-    """Overwrite ``path`` with headed UTF-8 CSV; returns the rows written.
+    """Write headed UTF-8 CSV to the new folder ``path``; returns the rows written.
 
-    The count is observed while writing, so the data is computed once.
+    Existing data is never removed: the write fails if ``path`` exists, so
+    each run (or version) writes to its own folder. The count is observed
+    while writing, so the data is computed once.
     """
     obs = Observation("rows_written")
     out = df.observe(obs, F.count(F.lit(1)).alias("rows"))
     if single_file:
         out = out.coalesce(1)
-    out.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).option("nullValue", null_value).csv(path)
+    out.write.mode("errorifexists").options(**CSV_WRITE_OPTIONS).option("nullValue", null_value).csv(path)
     return int(obs.get["rows"])
 
 
-def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> int:
+def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists") -> int:
     obs = Observation("rows_written")
     df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode(mode).parquet(path)
     return int(obs.get["rows"])

@@ -54,3 +54,13 @@ def test_lookup_namespace_ids(spark, sf_small):
         what = "SIDs" if ns.endswith("sids") else "CIDs"
         want = [(k, ids, "ok" if ids else f"{ns} returned no {what}") for (n, k), ids in idx.items() if n == ns]
         assert_same(resolver.lookup_namespace_ids(spark, sf_small, ns), want)
+
+
+def test_run_resolver_writes_both_reports(spark, sf_small, scratch):
+    out = resolver.run_resolver(spark, sf_small, f"{scratch}/resolved")
+    full = resolver.resolve_identifier_lists(spark, sf_small)
+    assert out["processed"] == full.count()
+    assert out["mapped"] == full.where("status = 'mapped'").count()
+    from annocurate.sources import sinks
+    unmapped = sinks.read_csv(spark, f"{scratch}/resolved/unmapped")
+    assert unmapped.count() == out["processed"] - out["mapped"]
