@@ -16,6 +16,7 @@ import base64
 import datetime as dt
 import hashlib
 import json
+import math
 import struct
 import uuid
 import zipfile
@@ -33,8 +34,9 @@ from annocurate.llm.storage import stored, work_folder
 RECORDS_MEMBER, INDEX_MEMBER = "archive/data.warc.gz", "indexes/index.cdxj"
 # A package is closed when it has grown to this size.
 PACKAGE_BYTES = 1 << 30
-# Neighbouring records fetched by one read.
+# Neighbouring records fetched by one read, and what one task reads at least.
 RANGE_BYTES = 4 << 20
+TASK_BYTES = 64 << 20
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORD = ("record_id long, url string, record_type string, refers_to long, payload_digest string, "
           "payload_bytes long, payload binary")
@@ -138,8 +140,8 @@ def _parsed(record: bytes) -> tuple:
             given, size, None if revisit else payload)
 
 
-def _write_package(rows: Iterator[tuple], folder: str, date: str) -> Iterator[tuple[str, int]]:
-    """Write rows into packages; yields the path and record count of each."""
+def _write_package(rows: Iterator[tuple], folder: str, date: str) -> Iterator[tuple[str, int, int]]:
+    """Write rows into packages; yields the path, record count and bytes of each."""
     system, root = fs.FileSystem.from_uri(folder)
     system.create_dir(root, recursive=True)
     row = next(rows, None)
@@ -155,7 +157,7 @@ def _write_package(rows: Iterator[tuple], folder: str, date: str) -> Iterator[tu
                     at += len(record)
                     row = next(rows, None)
             package.writestr(INDEX_MEMBER, "\n".join(index))
-        yield f"{folder}/{name}", len(index)
+        yield f"{folder}/{name}", len(index), at
 
 
 def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_col: str = "url",
@@ -165,7 +167,7 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
     Of pages with equal payloads of at least ``revisit_bytes`` bytes, the one with
     the largest ID is written in full and the others refer to it. A null payload
     is empty; rows with a null ID, and all rows that repeat the largest one, are
-    written in full. Returns ``(path, records)`` of the packages: those of tasks
+    written in full. Returns ``(path, records, bytes)`` of the packages: those of tasks
     that failed or ran twice are not among them. An empty table writes none.
     """
     date = dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
@@ -180,14 +182,14 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         values = ((c.as_py() for c in row) for b in batches for row in zip(*b.columns))
-        for path, records in _write_package(map(tuple, values), folder, date):
-            yield pa.RecordBatch.from_arrays([pa.array([path]), pa.array([records])], ["path", "records"])
+        for package in _write_package(map(tuple, values), folder, date):
+            yield pa.RecordBatch.from_arrays([pa.array([v]) for v in package], ["path", "records", "bytes"])
 
-    return stored(planned.mapInArrow(write, "path string, records long"), "packages")
+    return stored(planned.mapInArrow(write, "path string, records long, bytes long"), "packages")
 
 
 def read_archives(packages: DataFrame) -> DataFrame:
-    """The records of the packages whose ``path`` is given, as ``RECORD`` lists them.
+    """The records of the packages in ``(path, bytes)``, as ``RECORD`` lists them.
 
     ``payload`` is null for revisits; digest and size are those of the full
     payload. A record that does not match its digest ends the job.
@@ -221,7 +223,11 @@ def read_archives(packages: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*found), kinds)], names)
 
     found = packages.select("path").mapInArrow(ranges, "path string, start long, length long")
-    return found.repartition("path", "start").mapInArrow(records, RECORD)
+    # The ranges are few small rows with much work behind each, so their number of
+    # tasks follows from the bytes they name.
+    total = packages.agg(F.sum("bytes")).first()[0] or 0
+    tasks = max(packages.sparkSession.sparkContext.defaultParallelism, math.ceil(total / TASK_BYTES))
+    return found.repartition(tasks, "path", "start").mapInArrow(records, RECORD)
 
 
 def archived_pages(spark: SparkSession, root: str) -> DataFrame:
