@@ -37,7 +37,7 @@ class Hashing:
     tables: int = 4
     functions: int = 8
     width: float = 2.5
-    probes: int = 100
+    probes: int = 200
     seed: int = 7
 
 
