@@ -27,8 +27,11 @@ MAX_BITS = 3
 HASH_SEED = 42
 # Shingles hashed at once, so a very long text needs little memory.
 SHINGLES_AT_ONCE = 1 << 14
-# A subtree with more fingerprints than this is dealt out by further pieces.
+# A subtree with more fingerprints than this is dealt out by further pieces, until
+# so many bits name it. What is larger then is joined all the same: the join's
+# memory grows with the fingerprints, not with the pairs.
 SUBTREE_ROWS = 200_000
+MOST_SHARED_BITS = 37
 
 
 def fingerprint(text: bytes | None, width: int = SHINGLE_WORDS) -> int:
@@ -67,7 +70,7 @@ def _subtrees(prints: DataFrame, budget: int) -> DataFrame:
     Columns: ``bit_order`` (which order), ``shared`` (leading bits that name the
     subtree), ``bits`` and ``doc_id``. Subtrees above ``SUBTREE_ROWS`` are dealt
     out again by pieces of their remaining bits: the pairs in them still agree
-    on one of those. It stops when none is too large or a piece would be empty.
+    on one of those.
     """
     def deal(df: DataFrame, shared: int) -> DataFrame:
         rest = 64 - shared
@@ -89,14 +92,13 @@ def _subtrees(prints: DataFrame, budget: int) -> DataFrame:
         head = F.shiftrightunsigned("bits", 64 - shared)
         crowded = (dealt.groupBy("bit_order", head.alias("head")).count()
                    .where(F.col("count") > SUBTREE_ROWS).select("bit_order", "head"))
-        piece = (64 - shared) // (budget + 1)
-        if piece == 0 or crowded.isEmpty():
+        if shared >= MOST_SHARED_BITS or crowded.isEmpty():
             return dealt if done is None else done.unionByName(dealt)
-        keyed = dealt.withColumn("head", head)
+        keyed, crowded = dealt.withColumn("head", head), stored(crowded, "crowded_subtrees")
         calm = keyed.join(crowded, ["bit_order", "head"], "left_anti").drop("head")
         done = calm if done is None else done.unionByName(calm)
-        dealt = deal(keyed.join(crowded, ["bit_order", "head"], "left_semi"), shared)
-        shared += piece
+        dealt = stored(deal(keyed.join(crowded, ["bit_order", "head"], "left_semi"), shared), "subtrees")
+        shared += (64 - shared) // (budget + 1)
 
 
 def _join_subtrees(budget: int):
