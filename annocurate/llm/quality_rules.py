@@ -78,18 +78,19 @@ def text_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
     def left_of(pattern: str) -> Column:
         return F.length(F.regexp_replace(text, pattern, ""))
 
-    split = docs.withColumn("_words", F.regexp_extract_all(text, F.lit(WORD), F.lit(0)))
+    words = "_".join([*docs.columns, "words"])  # longer than any column, so none is lost
+    split = docs.withColumn(words, F.regexp_extract_all(text, F.lit(WORD), F.lit(0)))
     counts = {
-        "n_words": F.size("_words"),
-        "word_chars": F.length(F.array_join("_words", "")),
+        "n_words": F.size(words),
+        "word_chars": F.length(F.array_join(words, "")),
         "n_symbols": F.regexp_count(text, F.lit(SYMBOL)),
         "n_dup_lines": _let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))),
-        "n_repeat_words": repeated_words(F.col("_words")),
+        "n_repeat_words": repeated_words(F.col(words)),
         "n_capitals": left_of("[^A-Z]+"),
         "n_digits": left_of("[^0-9]+"),
         "n_marks": left_of("[^!?]+"),
     }
-    return split.withColumns({name: count.cast("long") for name, count in counts.items()}).drop("_words")
+    return split.withColumns({name: count.cast("long") for name, count in counts.items()}).drop(words)
 
 
 def _measures() -> dict[str, Column]:
