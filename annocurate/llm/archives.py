@@ -29,7 +29,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from annocurate.llm.storage import stored, work_folder
+from annocurate.llm.storage import send_texts_in_small_batches, stored, work_folder
 
 RECORDS_MEMBER, INDEX_MEMBER = "archive/data.warc.gz", "indexes/index.cdxj"
 # A package is closed when it has grown to this size.
@@ -170,6 +170,7 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
     written in full. Returns ``(path, records, bytes)`` of the packages: those of tasks
     that failed or ran twice are not among them. An empty table writes none.
     """
+    send_texts_in_small_batches(pages.sparkSession)
     date = dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     payload = F.coalesce(F.col(payload_col).cast("string"), F.lit("")).cast("binary")
     rows = pages.select(F.col(id_col).cast("long").alias("id"), F.col(url_col).alias("url"), payload.alias("payload"))

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from annocurate.llm.components import smallest_reachable
-from annocurate.llm.storage import stored
+from annocurate.llm.storage import send_texts_in_small_batches, stored
 from annocurate.llm.trie import Groups, close_pairs
 
 SHINGLE_WORDS = 3
@@ -60,6 +60,7 @@ def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
             bits = np.fromiter((fingerprint(t, width) for t in batch.column(1).to_pylist()), np.uint64, batch.num_rows)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(bits.view(np.int64))], ["doc_id", "fp"])
 
+    send_texts_in_small_batches(docs.sparkSession)
     source = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("binary").alias("text"))
     return source.mapInArrow(batches, "doc_id long, fp long")
 
@@ -156,7 +157,8 @@ def keep_one_per_group(docs: DataFrame, width: int = SHINGLE_WORDS, budget: int
     smallest ``doc_id`` stay. Columns are those of ``docs``. Rows with a null ID
     have no identity to compare and stay."""
     groups = near_copy_groups(docs.select("doc_id", "text"), width=width, budget=budget)
-    surplus = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct()
+    # Written first, so that Spark knows its size and need not shuffle the texts if it is small.
+    surplus = stored(groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct(), "near_copies")
     return docs.join(surplus, "doc_id", "left_anti").select(docs.columns)
 
 

@@ -20,6 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from annocurate.llm.storage import send_texts_in_small_batches
 from annocurate.llm.tokens import default_vocabulary, load_encoding
 
 SEQUENCE_TOKENS = 1024
@@ -106,6 +107,7 @@ def pack(docs: DataFrame, vocabulary: str | None = None, sequence_tokens: int =
         if packer.pieces:
             yield packer.packed()
 
+    send_texts_in_small_batches(docs.sparkSession)
     return docs.select(F.col(id_col).cast("long"), F.col(text_col).cast("string")).mapInArrow(pieces, PIECES)
 
 

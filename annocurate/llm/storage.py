@@ -32,3 +32,15 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = work_folder(spark, name)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def send_texts_in_small_batches(spark: SparkSession, rows: int = 1000) -> None:
+    """Let at most ``rows`` rows go to a Python worker at once.
+
+    Spark's usual 10,000 whole texts fill hundreds of megabytes in the executor
+    and again in the worker. The setting holds for the session from then on; a
+    lower one stays.
+    """
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(name)) <= rows:
+        spark.conf.set(name, rows)

@@ -13,7 +13,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,7 +24,7 @@ from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from annocurate.llm.storage import stored
+from annocurate.llm.storage import send_texts_in_small_batches, stored
 
 # Labelled documents that the model is fitted on, chosen by a hash of the ID.
 LABELLED_ROWS = 20_000
@@ -116,17 +116,19 @@ class ToxicityModel:
     trees: GBTClassificationModel | None = None
     scale: IsotonicRegressionModel | None = None
 
-    def scores(self, docs: DataFrame, text_col: str = "text") -> DataFrame:
-        """Add ``score``, the probability that a text is toxic, to ``docs``.
+    def scores(self, docs: DataFrame, keep: Sequence[str] | None = None) -> DataFrame:
+        """The columns ``keep`` of ``docs`` (default: all) with ``score``, the
+        probability that ``text`` is toxic.
 
         One row per row; a null text scores like an empty one. A column called
         ``score`` is replaced. Only the text counts.
         """
-        names = [c for c in docs.columns if c.lower() != "score"]
+        names = [c for c in keep or docs.columns if c.lower() != "score"]
         if self.trees is None:
             return docs.select(*names, F.lit(self.prior).alias("score"))
-        rows = with_features(docs.select(F.struct(*names).alias("row"), F.col(text_col).alias("text")), self.lexicon)
-        return self._rated(rows).select("row.*", "score")
+        others = F.struct(F.lit(0).alias("_"), *(c for c in names if c != "text")).alias("row")
+        rows = with_features(docs.select(others, "text"), self.lexicon, keep_text="text" in names)
+        return self._rated(rows).select(*(c if c == "text" else F.col("row")[c].alias(c) for c in names), "score")
 
     def _rated(self, rows: DataFrame) -> DataFrame:
         rated = self.scale.transform(_with_margin(self.trees, rows))
@@ -134,15 +136,16 @@ class ToxicityModel:
         return rated.withColumn("score", F.least(F.greatest(0.98 * F.col("prediction") + 0.02 * F.col("margin"), F.lit(0.0)), F.lit(1.0)))
 
 
-def with_features(rows: DataFrame, lexicon: frozenset[str]) -> DataFrame:
-    """Put ``features`` in place of ``text``."""
-    others = [f for f in rows.schema.fields if f.name != "text"]
-    schema = rows.select(*(f.name for f in others), F.array().cast("array<double>").alias("features")).schema
+def with_features(rows: DataFrame, lexicon: frozenset[str], keep_text: bool = False) -> DataFrame:
+    """Add ``features``; ``text`` goes unless it is kept."""
+    send_texts_in_small_batches(rows.sparkSession)
+    names = [c for c in rows.columns if keep_text or c != "text"]
+    schema = rows.select(*names, F.array().cast("array<double>").alias("features")).schema
 
     def batches(batches_in: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches_in:
             found = pa.array([features(t.as_py(), lexicon) for t in batch["text"]], pa.list_(pa.float64()))
-            yield pa.RecordBatch.from_arrays([*(batch[f.name] for f in others), found], schema.names)
+            yield pa.RecordBatch.from_arrays([*(batch[n] for n in names), found], schema.names)
 
     return rows.mapInArrow(batches, schema)
 
@@ -163,6 +166,7 @@ def _entry_counts(texts: DataFrame, among: frozenset[str] | None = None) -> Data
         yield pa.RecordBatch.from_arrays([pa.array(list(counts), pa.string()), pa.array(list(counts.values()), pa.int64())],
                                          ["entry", "texts"])
 
+    send_texts_in_small_batches(texts.sparkSession)
     return texts.select("text").mapInArrow(batches, "entry string, texts long").groupBy("entry").agg(F.sum("texts").alias("texts"))
 
 
@@ -207,7 +211,9 @@ def held_out(doc_id: Column) -> Column:
 
 def without_toxic(docs: DataFrame, model: ToxicityModel, bar: float = 0.5) -> DataFrame:
     """The documents that score below ``bar``, with the columns of ``docs``."""
-    return model.scores(docs.select(F.struct(*docs.columns).alias("doc"), "text")).where(F.col("score") < bar).select("doc.*")
+    others = F.struct(F.lit(0).alias("_"), *(c for c in docs.columns if c != "text")).alias("doc")
+    clean = model.scores(docs.select(others, "text")).where(F.col("score") < bar)
+    return clean.select(*(c if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns))
 
 
 def trained_model(spark: SparkSession, root: str) -> ToxicityModel:
@@ -219,5 +225,5 @@ def trained_model(spark: SparkSession, root: str) -> ToxicityModel:
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     """How likely is each document toxic?"""
     docs = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text")
-    return trained_model(spark, root).scores(docs).select(
+    return trained_model(spark, root).scores(docs, keep=["doc_id"]).select(
         "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
