@@ -159,7 +159,7 @@ class Mix:
         rows = self.matched(docs.select(F.struct(*docs.columns).alias("row"), "source", self._block().alias("block")))
         shuffled = F.xxhash64("row.doc_id", "shard", F.lit(self.seed))
         return (rows.select("row", F.explode("shards").alias("shard")).withColumn("turn", shuffled)
-                .repartition(self.shards, "shard").sortWithinPartitions("shard", "turn").select("row.*"))
+                .repartitionById(self.shards, F.col("shard")).sortWithinPartitions("turn").select("row.*"))
 
 
 def mix_documents(docs: DataFrame, weights: dict[str | None, float] | None = None, seed: int = 11) -> DataFrame:
