@@ -15,10 +15,12 @@ def decimal_to_bigint(c: Column | str) -> Column:
     """Read trimmed text as a decimal number and truncate toward zero.
 
     ``'2244.0'`` gives 2244, ``'7.9'`` gives 7; null, blank and non-numbers
-    (``'N/A'``, ``'NaN'``) give null.
+    (``'N/A'``, ``'NaN'``) give null. Text without an exponent is read exactly,
+    also beyond the 53 bits that a double holds.
     """
     s = strip(col_of(c))
-    return F.when(s.rlike(DECIMAL_PATTERN), s.try_cast("double").try_cast("bigint"))
+    exact = F.when(s.rlike("^[+-]?[0-9]"), F.when(~s.rlike("[eE]"), F.substring_index(s, ".", 1).try_cast("bigint")))
+    return F.when(s.rlike(DECIMAL_PATTERN), F.coalesce(exact, s.try_cast("double").try_cast("bigint")))
 
 
 def text_to_bigint(c: Column | str) -> Column:

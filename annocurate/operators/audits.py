@@ -56,10 +56,11 @@ def key_text(c: Column) -> Column:
 def _checked_keys(child: DataFrame, col: str, parent: DataFrame, parent_col: str) -> DataFrame:
     """Per distinct trimmed child key: its row count and whether it is broken."""
     parents = parent.select(key_text(F.col(parent_col)).alias("_key")).where(F.col("_key").isNotNull()).distinct()
-    refs = child.select(key_text(F.col(col)).alias("_key"))
-    checked = refs.join(parents.withColumn("_found", F.lit(True)), "_key", "left")
+    # Counted before the join, so a popular or null key is a single row there.
+    refs = child.groupBy(key_text(F.col(col)).alias("_key")).agg(F.count(F.lit(1)).alias("_n"))
     broken = F.col("_key").isNotNull() & (F.col("_key") != "") & F.col("_found").isNull()
-    return checked.groupBy("_key").agg(F.count(F.lit(1)).alias("_n"), F.max(broken.cast("int")).alias("_broken"))
+    return (refs.join(parents.withColumn("_found", F.lit(True)), "_key", "left")
+            .select("_key", "_n", broken.cast("int").alias("_broken")))
 
 
 def foreign_key_counts(child: DataFrame, col: str, parent: DataFrame, parent_col: str) -> DataFrame:

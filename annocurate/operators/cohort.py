@@ -59,7 +59,8 @@ def cohort_overlap(drugs: DataFrame, datasets: Sequence[str] | None = None, k: i
 def _with_name_source(drugs: DataFrame) -> DataFrame:
     """Adds ``use_treatment``: whether the row's dataset has any treatment name."""
     flags = drugs.groupBy("dataset").agg(F.max(F.col("treatment_id").isNotNull()).alias("use_treatment"))
-    return drugs.join(flags, "dataset", "left")
+    # One row per dataset, so the drug rows need no shuffle.
+    return drugs.join(F.broadcast(flags), drugs["dataset"].eqNullSafe(flags["dataset"]), "left").drop(flags["dataset"])
 
 
 def vocabulary(drugs: DataFrame) -> DataFrame:

@@ -1,10 +1,10 @@
 """Global ordering without a single-partition window.
 
 ``Window.orderBy(...)`` with no partition moves every row into one task. Here
-the rows are range-partitioned on the order key and sorted inside each
-partition; each row's rank is its position inside its partition plus the
-row count of all earlier partitions. The per-partition counts form a table
-with one row per partition, which is the only thing broadcast.
+the order key is cut into ranges at fixed points, rows are numbered inside
+their range, and each range starts at the row count of the earlier ones. The
+cut points are part of the plan, so every pass over the input deals rows into
+the same ranges.
 """
 
 from __future__ import annotations
@@ -12,24 +12,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-_LOCAL_BITS = 33  # monotonically_increasing_id keeps the record number in the low 33 bits
+# Keys looked at for each cut point.
+SAMPLED_PER_RANGE = 50
+
+
+def _cut_points(df: DataFrame, order_col: str, ranges: int) -> list:
+    """Keys that cut ``df`` into ranges of similar size: every so many of the
+    keys with the smallest hashes, an even sample that is the same each time."""
+    key = F.col(order_col)
+    sample = (df.where(key.isNotNull()).select(key.alias("k")).orderBy(F.xxhash64("k"), "k")
+              .limit(ranges * SAMPLED_PER_RANGE).orderBy("k").collect())
+    return [r["k"] for r in sample[SAMPLED_PER_RANGE::SAMPLED_PER_RANGE]]
 
 
 def global_rank(df: DataFrame, order_col: str, partitions: int | None = None) -> DataFrame:
     """Adds ``rank`` (0-based, gap-free) in ascending ``order_col``; the order must be unique."""
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    mid = F.monotonically_increasing_id()
-    local = (df.repartitionByRange(n, order_col).sortWithinPartitions(order_col)
-             .withColumn("_mid", mid)
-             .withColumn("_part", F.shiftright("_mid", _LOCAL_BITS))
-             .withColumn("_idx", F.col("_mid").bitwiseAND((1 << _LOCAL_BITS) - 1)))
-    counts = local.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select(
-        "_part",
-        (F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))).alias("_off"))
-    return (local.join(F.broadcast(offsets), "_part", "left")
-            .withColumn("rank", F.coalesce(F.col("_off"), F.lit(0)) + F.col("_idx"))
-            .drop("_mid", "_part", "_idx", "_off"))
+    kind = dict(df.dtypes)[order_col]
+    cuts = F.array(*map(F.lit, _cut_points(df, order_col, n))).cast(f"array<{kind}>")
+    ranged = df.withColumn("_range", F.size(F.filter(cuts, lambda c: c <= F.col(order_col))))
+    # One row per range.
+    starts = (ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
+              .select("_range", (F.sum("_n").over(Window.orderBy("_range")) - F.col("_n")).alias("_start")))
+    place = F.row_number().over(Window.partitionBy("_range").orderBy(order_col)) - 1
+    return (ranged.withColumn("_place", place).join(F.broadcast(starts), "_range")
+            .withColumn("rank", F.col("_start") + F.col("_place")).drop("_range", "_start", "_place"))
 
 
 def batches(keys: DataFrame, key: str, size: int = 10) -> DataFrame:

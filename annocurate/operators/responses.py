@@ -20,6 +20,11 @@ TEXT_ENDPOINTS = ("pubchem/compound/cid/synonyms/txt",)
 RETRIES_EXHAUSTED = "Retries exhausted"
 INVALID_JSON = "Invalid JSON"
 
+# Stands behind a body when it is parsed, to see that the body ended there.
+END_MARK = "<end of body>"
+# Spark holds no larger parsed value.
+MOST_BODY_BYTES = 128 << 20
+
 
 def _endpoint_filter(responses: DataFrame, endpoints) -> DataFrame:
     if endpoints is None:
@@ -49,13 +54,28 @@ def decide(responses: DataFrame, endpoints=None, max_attempts: int = MAX_ATTEMPT
                     F.col("_d.body").alias("raw_body"), "landed_rows", "max_attempt"))
 
 
+def parsed_body(body: Column) -> Column:
+    """The whole text as one JSON value; null if it is not valid JSON.
+
+    The parser stops at the end of the first value, so the text is read as the
+    first item of a list that must close right behind it. A text too large to
+    parse ends the job rather than passing for invalid.
+    """
+    items = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), body, F.lit(f',"{END_MARK}"]'))), "$", "array<variant>")
+    whole = F.element_at(F.transform(F.array(items), lambda x: F.when(
+        (F.size(x) == 2) & (F.try_variant_get(F.get(x, F.lit(1)), "$", "string") == END_MARK), F.get(x, F.lit(0)))), 1)
+    too_large = F.raise_error(F.lit("response body too large to parse as JSON")).cast("variant")
+    return F.when(F.octet_length(body) >= MOST_BODY_BYTES, too_large).otherwise(whole)
+
+
 def classify(decided: DataFrame) -> DataFrame:
     """Add ``doc`` (the parsed body as a variant, JSON endpoints only), ``body``
     (null unless usable) and ``error``."""
+    # Repeated keys are valid JSON; the last one counts.
+    decided.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     status = F.col("status")
     is_text = F.col("endpoint").isin(*TEXT_ENDPOINTS)
-    doc = F.when((status == 200) & ~is_text, F.try_parse_json("raw_body"))
-    with_doc = decided.withColumn("doc", doc)
+    with_doc = decided.withColumn("doc", F.when((status == 200) & ~is_text, parsed_body(F.col("raw_body"))))
     error = (F.when(status.isNull(), F.lit(RETRIES_EXHAUSTED))
              .when(status == 200, F.when(is_text | F.col("doc").isNotNull(), F.lit(None).cast("string"))
                    .otherwise(F.lit(INVALID_JSON)))

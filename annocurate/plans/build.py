@@ -119,10 +119,12 @@ class Build:
 
     def _enrich(self, base: DataFrame) -> DataFrame:
         """Properties, ChEMBL ID, phase and drug-likeness for ``(cid, mapped_name)`` rows."""
-        phases = self.max_phases()
+        phases = self.max_phases().withColumnRenamed("molecule_chembl_id", "_molecule")
+        # Compounds without a ChEMBL ID get keys of their own, so they do not crowd one task.
+        molecule = F.coalesce("molecule_chembl_id", F.concat(F.lit("none "), F.col("cid").cast("string")))
         out = (base.join(self.properties(), "cid", "inner")
                .join(self.chembl_ids(), "cid", "left")
-               .join(phases, "molecule_chembl_id", "left")
+               .join(phases, molecule == F.col("_molecule"), "left").drop("_molecule")
                .withColumn("drug_like", has_token("annotation_types", DRUG_INFO_TOKEN)))
         return out.select(*S.COMPOUND_OUTPUT_COLUMNS)
 

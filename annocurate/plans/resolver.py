@@ -71,7 +71,7 @@ def run_resolver(spark: SparkSession, root: str, out_dir: str) -> dict:
     landed = Landed(spark, root)
     files = lists.lines_under(landed.table("list_lines"), lists.INQUIRY_PREFIX).select("file_name").distinct()
     tokens = lists.inquiry_tokens(landed.table("list_lines"))
-    empty = files.join(tokens.select("file_name").distinct(), "file_name", "left_anti").limit(5).collect()
+    empty = files.join(tokens.select("file_name").distinct(), "file_name", "left_anti").orderBy("file_name").collect()
     if empty:
         raise ValueError(f"inquiry file(s) without any identifier: {[r.file_name for r in empty]}")
     resolved = resolved_inputs(landed).persist()

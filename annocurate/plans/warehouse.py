@@ -120,9 +120,10 @@ def assay_delete(tables: dict[str, DataFrame], aids: Iterable[int]) -> dict[str,
     spark = tables["bioassays"].sparkSession
     gone = spark.createDataFrame([(int(a),) for a in aids], "aid bigint")
     blocking = (tables["compound_bioassays"].join(gone.select(F.col("aid").alias("bioassay_aid")),
-                                                  "bioassay_aid", "left_semi").limit(20).collect())
-    if blocking:
-        shown = ", ".join(f"({r.pubchem_cid}, {r.bioassay_aid})" for r in blocking)
+                                                  "bioassay_aid", "left_semi").orderBy("bioassay_aid", "pubchem_cid"))
+    if not blocking.isEmpty():
+        # The caller names the assays, and the message names every link to them.
+        shown = ", ".join(f"({r.pubchem_cid}, {r.bioassay_aid})" for r in blocking.toLocalIterator())
         raise ValueError(f"assay still linked from compound_bioassays (pubchem_cid, bioassay_aid): {shown}")
     out = dict(tables)
     out["bioassays"] = tables["bioassays"].join(gone, "aid", "left_anti")

@@ -24,8 +24,8 @@ def first_csv_field(line: Column) -> Column:
     (a doubled quote stands for one), and text after the closing quote up to the
     next comma is kept, as Python's csv reader does."""
     text = F.regexp_replace(line, "^\ufeff", "")
-    inner = F.regexp_extract(text, r'^"((?:[^"]|"")*)', 1)
-    tail = F.regexp_extract(text, r'^"(?:[^"]|"")*"([^,]*)', 1)
+    inner = F.regexp_extract(text, r'^"([^"]*+(?:""[^"]*+)*+)', 1)
+    tail = F.regexp_extract(text, r'^"[^"]*+(?:""[^"]*+)*+"([^,]*)', 1)
     quoted = F.concat(F.replace(inner, F.lit('""'), F.lit('"')), tail)
     return F.when(text.startswith('"'), quoted).otherwise(F.substring_index(text, ",", 1))
 
