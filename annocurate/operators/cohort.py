@@ -58,9 +58,9 @@ def cohort_overlap(drugs: DataFrame, datasets: Sequence[str] | None = None, k: i
 
 def _with_name_source(drugs: DataFrame) -> DataFrame:
     """Adds ``use_treatment``: whether the row's dataset has any treatment name."""
-    flags = drugs.groupBy("dataset").agg(F.max(F.col("treatment_id").isNotNull()).alias("use_treatment"))
+    flags = drugs.groupBy(F.col("dataset").alias("_dataset")).agg(F.max(F.col("treatment_id").isNotNull()).alias("use_treatment"))
     # One row per dataset, so the drug rows need no shuffle.
-    return drugs.join(F.broadcast(flags), drugs["dataset"].eqNullSafe(flags["dataset"]), "left").drop(flags["dataset"])
+    return drugs.join(F.broadcast(flags), F.col("dataset").eqNullSafe(F.col("_dataset")), "left").drop("_dataset")
 
 
 def vocabulary(drugs: DataFrame) -> DataFrame:
@@ -91,3 +91,12 @@ def citing_datasets(drugs: DataFrame) -> DataFrame:
     """``(cid, datasets, rows)``: sorted distinct datasets citing a CID and the row count."""
     return (cid_rows(drugs).groupBy("cid")
             .agg(F.array_sort(F.collect_set("dataset")).alias("datasets"), F.count(F.lit(1)).alias("rows")))
+
+
+def names_and_cids(drugs: DataFrame) -> DataFrame:
+    """``(dataset, name, cid)`` of every row with both: the name trimmed and in
+    lower case, from the column that its dataset uses."""
+    named = _with_name_source(drugs)
+    name = F.lower(strip(F.when(F.col("use_treatment"), F.col("treatment_id")).otherwise(F.col("drug_name"))))
+    return (named.select("dataset", name.alias("name"), decimal_to_bigint("pubchem_cid").alias("cid"))
+            .where((F.col("name") != "") & F.col("cid").isNotNull()))

@@ -186,9 +186,16 @@ def _descr() -> Column:
 
 
 def _joined(arr: Column, sep: str = " | ") -> Column:
+    """Target details in step with each other: a missing one is written ``NA``."""
     return F.when(F.size(arr) > 0, F.array_join(arr, sep, "NA"))
 
 
+def _joined_text(arr: Column, sep: str = " | ") -> Column:
+    """The lines of a text; missing ones are left out."""
+    lines = F.filter(arr, lambda line: line.isNotNull())
+    return F.when(F.size(lines) > 0, F.array_join(lines, sep))
+
+
 def assay_records(docs: DataFrame) -> DataFrame:
     """The eleven-column assay record per successful description body, plus
     ``_key_aid``: the request key read as an integer."""
@@ -203,9 +210,9 @@ def assay_records(docs: DataFrame) -> DataFrame:
                     J.at(d, "$.name", "string").alias("assay_name"),
                     J.at(d, "$.aid_source.db.name", "string").alias("source_name"),
                     J.at(d, "$.aid_source.db.source_id.str", "string").alias("source_id"),
-                    _joined(J.at(d, "$.description", "array<string>")).alias("description_combined"),
-                    _joined(J.at(d, "$.protocol", "array<string>")).alias("protocol_combined"),
-                    _joined(J.at(d, "$.comment", "array<string>")).alias("comment_combined"),
+                    _joined_text(J.at(d, "$.description", "array<string>")).alias("description_combined"),
+                    _joined_text(J.at(d, "$.protocol", "array<string>")).alias("protocol_combined"),
+                    _joined_text(J.at(d, "$.comment", "array<string>")).alias("comment_combined"),
                     F.when(outcome.isin(1, 2), outcome).alias("activity_outcome_method"),
                     _joined(names).alias("target_name"),
                     _joined(accessions).alias("target_protein_accession"),
@@ -301,4 +308,4 @@ def max_phase(docs: DataFrame) -> DataFrame:
     phase = F.when(F.col("error").isNull(), decimal_to_bigint(J.scalar_text("doc", "$.max_phase")))
     return (docs.where(F.col("request_key") != "")
             .select(F.col("request_key").alias("molecule_chembl_id"),
-                    phase.cast("int").alias("chembl_max_phase")))
+                    phase.try_cast("int").alias("chembl_max_phase")))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from annocurate.functions import schemas as S
 from annocurate.operators import extract
 from annocurate.plans.build import Build
+from annocurate.sources.sinks import VersionedTable, rewrite_table, write_parquet
 
 TOP_ASSAYS = 100
 
@@ -33,6 +34,48 @@ def build_assay_table(spark: SparkSession, root: str) -> DataFrame:
     return Build(spark, root).assay_table()
 
 
+def mentioned_assays(links: DataFrame) -> DataFrame:
+    """The distinct AIDs of a link table; fails when it has no AID column."""
+    if "bioassay_aid" not in links.columns:
+        raise ValueError(f"the links have no column bioassay_aid; found {links.columns}")
+    return links.select("bioassay_aid").where(F.col("bioassay_aid").isNotNull()).distinct()
+
+
+def run_assay_table(spark: SparkSession, root: str, links: DataFrame, out_path: str) -> int:
+    """Write the records of the assays that ``links`` mention; returns their number."""
+    aids = mentioned_assays(links).withColumnRenamed("bioassay_aid", "_key_aid")
+    return write_parquet(Build(spark, root).assay_records().join(aids, "_key_aid", "left_semi").select(*S.BIOASSAYS.names), out_path)
+
+
+def run_orphan_purge(spark: SparkSession, root: str, table_dir: str) -> dict:
+    """Replace the compound-assay links under ``table_dir`` by those whose
+    compound and assay are both loaded, as a new version beside the old one.
+
+    The first run writes the links first. Returns the versions and the rows in,
+    out and removed.
+    """
+    b = Build(spark, root)
+    links = VersionedTable(spark, table_dir)
+    return rewrite_table(links, lambda stored: stored.join(b.purged_links(), ["pubchem_cid", "bioassay_aid"], "left_semi"),
+                         initial=b.cid_links())
+
+
+def assay_target_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Per cohort compound: its allowed assays, how many of them name a protein
+    target, and its rank by that number; equal numbers share a rank."""
+    b = Build(spark, root)
+    per_cid = (b.cid_links().select("pubchem_cid", "bioassay_aid").distinct()
+               .join(b.target_assays().withColumn("named", F.lit(1)), "bioassay_aid", "left")
+               .groupBy("pubchem_cid").agg(F.count(F.lit(1)).alias("allowed_assays"), F.count("named").alias("with_target")))
+    counted = (b.cohort().select(F.col("cid").alias("pubchem_cid")).join(per_cid, "pubchem_cid", "left")
+               .na.fill(0, ["allowed_assays", "with_target"]))
+    # One row per number of assays, so the ranks need no sort of all compounds.
+    larger = Window.orderBy(F.desc("with_target")).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = (counted.groupBy("with_target").agg(F.count(F.lit(1)).alias("n"))
+             .select("with_target", (1 + F.coalesce(F.sum("n").over(larger), F.lit(0))).alias("rank")))
+    return counted.join(ranks, "with_target").select("pubchem_cid", "allowed_assays", "with_target", "rank")
+
+
 def annotate_cids_assay_links(spark: SparkSession, root: str) -> DataFrame:
     """CID job links for cohort compounds, restricted to the assay allow-list."""
     return Build(spark, root).cid_links()

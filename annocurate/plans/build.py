@@ -16,7 +16,7 @@ from annocurate.functions import schemas as S
 from annocurate.functions.text import first_before, has_token, strip, strip_quotes
 from annocurate.operators import cohort, dedup, extract, lookups, responses
 from annocurate.operators.flatten import nested_as_text, nested_as_values
-from annocurate.sources import lists
+from annocurate.sources import lists, workspace
 from annocurate.sources.landed import Landed
 
 DRUG_INFO_TOKEN = "Drug and Medication Information"
@@ -46,8 +46,8 @@ class Build:
         cut the lineage, so a lost executor recomputes from them."""
         self.spark = spark
         self.landed = Landed(spark, root)
-        self.as_of = as_of
-        from annocurate.sources import workspace
+        # One load time for every table of the build, however long it runs.
+        self.as_of = as_of or workspace.run_timestamp().isoformat(sep=" ")
         # Without a shared folder the shared tables are simply recomputed.
         self.materialize = materialize and workspace.shared_root(spark) is not None
         self._memo: dict[str, DataFrame] = {}
@@ -258,6 +258,11 @@ class Build:
             return (self.assay_records().join(aids, "_key_aid", "left_semi").select(*S.BIOASSAYS.names))
         return self._once("assay_table", build, shared=True)
 
+    def target_assays(self) -> DataFrame:
+        """The AIDs of loaded assays that name a protein target."""
+        named = F.exists(F.split("target_protein_accession", r" \| "), lambda part: part != "NA")
+        return self.assay_table().where(named).select(F.col("aid").alias("bioassay_aid")).distinct()
+
     def purged_links(self) -> DataFrame:
         """CID-job links whose compound and assay both exist."""
         return self._once("purged_links", lambda: (

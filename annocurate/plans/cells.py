@@ -3,6 +3,9 @@ cell-line, synonym and disease tables."""
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -92,3 +95,20 @@ def cell_lines_by_disease(spark: SparkSession, root: str) -> DataFrame:
     return (Build(spark, root).cell_diseases().groupBy("source", "id")
             .agg(F.countDistinct("cellosaurus_accession").alias("cell_lines"),
                  F.min("description").alias("description")))
+
+
+def cascade_delete_cell_lines(spark: SparkSession, root: str, accessions: Iterable[str] | None = None) -> DataFrame:
+    """Rows removed and left per table after deleting cell lines with their
+    synonyms and diseases (default: discontinued cell lines)."""
+    b = Build(spark, root)
+    lines = b.cell_table()
+    if accessions is None:
+        gone = lines.where(F.col("discontinued").isNotNull()).select(F.col("accession").alias("gone"))
+    else:
+        gone = spark.createDataFrame([(a,) for a in sorted(set(accessions))], "gone string")
+    tables = (("cellosaurus_cell_lines", lines, "accession"), ("cell_line_synonyms", b.cell_synonyms(), "cellosaurus_accession"),
+              ("cell_line_disease", b.cell_diseases(), "cellosaurus_accession"))
+    counts = [table.join(gone, table[key] == gone["gone"], "left")
+              .agg(F.count("gone").alias("rows_removed"), (F.count(F.lit(1)) - F.count("gone")).alias("rows_left"))
+              .select(F.lit(name).alias("table_name"), "rows_removed", "rows_left") for name, table, key in tables]
+    return reduce(DataFrame.unionByName, counts)

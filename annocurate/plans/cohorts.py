@@ -5,9 +5,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from annocurate.operators import cohort, ordering
 from annocurate.sources.landed import Landed
+from annocurate.sources.sinks import VersionedTable
 
 
 def cohort_cid_union(spark: SparkSession, root: str, datasets: Sequence[str] | None = None) -> DataFrame:
@@ -30,6 +32,30 @@ def batch_request_keys(spark: SparkSession, root: str, size: int = 10) -> DataFr
     return ordering.batches(cohort.cohort_union(Landed(spark, root).table("dataset_drugs")), "cid", size)
 
 
+def run_cohort_lists(spark: SparkSession, root: str, out_dir: str) -> dict[str, int]:
+    """Write the cohort's CIDs, the shared CIDs and the drug names as sorted CSV
+    lists, each a new version under ``out_dir/<list>``; returns their lengths."""
+    lists = {"cid_union": cohort_cid_union, "cid_overlap": cohort_cid_overlap, "drug_names": harvest_drug_vocabulary}
+    written = {}
+    for name, job in lists.items():
+        rows = job(spark, root)
+        written[name] = VersionedTable(spark, f"{out_dir}/{name}", "csv").write(rows.orderBy(*rows.columns))[1]
+    return written
+
+
+def compound_name_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Names that different datasets give to different compounds, for curation:
+    each with all its compounds, the datasets that say so and their rows."""
+    named = cohort.names_and_cids(Landed(spark, root).table("dataset_drugs"))
+    # With two compounds and two datasets, some two datasets disagree.
+    disputed = (named.groupBy("name").agg(F.min("cid").alias("a"), F.max("cid").alias("b"),
+                                          F.min("dataset").alias("c"), F.max("dataset").alias("d"))
+                .where("a <> b and c <> d").select("name"))
+    pairs = named.groupBy("name", "cid").agg(F.array_sort(F.collect_set("dataset")).alias("datasets"),
+                                             F.count(F.lit(1)).alias("rows"))
+    return pairs.join(disputed, "name", "left_semi")
+
+
 # Reference SQL (DuckDB, over views named like the landed tables) stating the
 # same results, used to test the jobs above.
 DECIMAL_CID_SQL = (r"case when regexp_full_match(trim(pubchem_cid, ' '||chr(9)||chr(13)||chr(10)), "

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from annocurate.operators import dedup
 from annocurate.plans.build import Build
+from annocurate.sources.sinks import VersionedTable, rewrite_table
 
 JSON_SOURCE = "PubChem JSON"
 TEXT_SOURCE = "PubChem text"
@@ -47,12 +48,17 @@ def labelled_synonyms(b: Build) -> DataFrame:
     return js.unionByName(tx)
 
 
+def without_repeats(rows: DataFrame) -> DataFrame:
+    """The first of the labelled synonyms with the same compound, source and
+    case-folded spelling, with all columns."""
+    first = dedup.keep_first_ignore_case(rows, ["synonym", "pubchem_cid", "source"],
+                                         ["_src", "pubchem_cid", "syn_pos", "synonym"])
+    return first.select(*rows.columns)
+
+
 def dedup_synonyms_ignore_case(spark: SparkSession, root: str) -> DataFrame:
     """The first synonym row per compound, source and case-folded synonym."""
-    rows = labelled_synonyms(Build(spark, root))
-    kept = dedup.keep_first_ignore_case(rows, ["synonym", "pubchem_cid", "source"],
-                                        ["_src", "pubchem_cid", "syn_pos", "synonym"])
-    return kept.select("synonym", "pubchem_cid", "source")
+    return without_repeats(labelled_synonyms(Build(spark, root))).select("synonym", "pubchem_cid", "source")
 
 
 def synonym_to_cids(spark: SparkSession, root: str) -> DataFrame:
@@ -61,3 +67,14 @@ def synonym_to_cids(spark: SparkSession, root: str) -> DataFrame:
     return (syn.groupBy(F.lower("synonym").alias("key"))
             .agg(F.array_sort(F.collect_set("pubchem_cid")).alias("cids"))
             .select("key", F.size("cids").alias("n"), "cids"))
+
+
+def run_synonym_dedup(spark: SparkSession, root: str, table_dir: str) -> dict:
+    """Replace the labelled synonyms under ``table_dir`` by their form without
+    repeated spellings, as a new version beside the old one.
+
+    The first run writes the labelled synonyms first. Returns the versions and
+    the rows in, out and removed.
+    """
+    rows = labelled_synonyms(Build(spark, root))
+    return rewrite_table(VersionedTable(spark, table_dir), without_repeats, initial=rows)

@@ -3,6 +3,7 @@ mechanisms, profiles, cascading deletes and CSV export."""
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,7 @@ from annocurate.operators import audits
 from annocurate.plans.build import Build
 from annocurate.sources import sinks
 
+LOG = logging.getLogger(__name__)
 SPECS = {spec.name: spec for spec in S.LOAD_ORDER}
 
 
@@ -37,14 +39,19 @@ def run_seed_warehouse(spark: SparkSession, root: str, target: str, jdbc_url: st
     """Build and load the ten tables, parents before children.
 
     Constraint violations of the compound and mechanism tables are counted
-    first and returned with the load. Without ``jdbc_url`` each table is
+    and logged before anything is written, and returned with the load; so is the
+    number of mechanisms dropped because no loaded compound has their molecule. Without ``jdbc_url`` each table is
     written as Parquet under ``target/<table>``; with it, each is appended over
     JDBC and created with its declared column types when absent. Returns
-    ``{"violations": [...], "rows": {table: rows}}``.
+    ``{"violations": [...], "orphan_mechanisms": n, "rows": {table: rows}}``.
     """
     b = Build(spark, root, materialize=True)
     violations = [r.asDict() for r in audits.constraint_violations(b.compound_table(), S.PUBCHEM_COMPOUNDS)
                   .unionByName(audits.constraint_violations(b.mechanism_table(), S.CHEMBL_MECHANISM)).collect()]
+    for violation in violations:
+        LOG.warning("constraint violation before load: %s", violation)
+    orphans = b.t("drug_mechanisms").distinct().count() - b.mechanism_table().count()
+    LOG.warning("mechanisms without a loaded compound: %d", orphans)
     rows = {}
     for name, df in b.loaded_tables():
         spec = SPECS[name]
@@ -56,7 +63,7 @@ def run_seed_warehouse(spark: SparkSession, root: str, target: str, jdbc_url: st
             rows[name] = int(obs.get["rows"])
         else:
             rows[name] = sinks.write_parquet(df, f"{target}/{name}")
-    return {"violations": violations, "rows": rows}
+    return {"violations": violations, "orphan_mechanisms": orphans, "rows": rows}
 
 
 def load_mechanism_table(spark: SparkSession, root: str) -> DataFrame:
@@ -157,6 +164,8 @@ def export_loaded_tables_csv(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_export_csv(spark: SparkSession, root: str, out_dir: str) -> dict[str, int]:
-    """Overwrite one headed UTF-8 CSV output per loaded table under ``out_dir``;
-    returns the rows written per table, counted during the write."""
-    return {name: sinks.write_csv(df, f"{out_dir}/{name}") for name, df in Build(spark, root, materialize=True).loaded_tables()}
+    """Write one headed UTF-8 CSV output per loaded table as a new version under
+    ``out_dir/<table>``; the newest complete version is the current one. Returns
+    the rows written per table, counted during the write."""
+    return {name: sinks.VersionedTable(spark, f"{out_dir}/{name}", "csv").write(df)[1]
+            for name, df in Build(spark, root, materialize=True).loaded_tables()}

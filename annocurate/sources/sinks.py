@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from annocurate.functions.schemas import TableSpec
-from annocurate.sources import filesystem
+from annocurate.sources import filesystem, workspace
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
@@ -75,8 +75,10 @@ def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists") -> int:
     return int(obs.get["rows"])
 
 
-def append_new_rows(df: DataFrame, path: str, keys: list[str], fmt: str = "parquet") -> int:
-    """Append the rows of ``df`` whose ``keys`` are not yet stored at ``path``.
+def append_new_rows(df: DataFrame, path: str, keys: list[str], fmt: str = "parquet",
+                    ignore_case: tuple[str, ...] = ()) -> int:
+    """Append the rows of ``df`` whose ``keys`` are not yet stored at ``path``;
+    those in ``ignore_case`` are compared in lower case.
 
     The output is created on first use; an empty result writes nothing. Columns
     are aligned to the stored order by name. Because rows already present are
@@ -86,32 +88,42 @@ def append_new_rows(df: DataFrame, path: str, keys: list[str], fmt: str = "parqu
     spark = df.sparkSession
     if filesystem.exists(spark, path):
         if fmt == "csv":
-            stored = spark.read.options(**CSV_READ_OPTIONS).schema(df.schema).csv(path)
+            header = spark.read.options(**CSV_READ_OPTIONS).csv(path).columns
+            stored = spark.read.options(**CSV_READ_OPTIONS).schema(df.select(*header).schema).csv(path)
         else:
             stored = spark.read.format(fmt).load(path)
         df = df.select(*stored.columns)
-        df = df.join(stored.select(*keys).distinct(), on=keys, how="left_anti")
-    if df.isEmpty():
-        return 0
-    obs = Observation("rows_appended")
-    writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("append").format(fmt)
-    if fmt == "csv":
-        writer = writer.options(**CSV_WRITE_OPTIONS)
-    writer.save(path)
-    return int(obs.get["rows"])
+
+        def compared(table: DataFrame) -> list:
+            return [F.lower(table[k]) if k in ignore_case else table[k] for k in keys]
+
+        known = stored.select(*(c.alias(f"_k{i}") for i, c in enumerate(compared(stored)))).distinct()
+        same = [c == known[f"_k{i}"] for i, c in enumerate(compared(df))]
+        df = df.join(known, same, "left_anti")
+    if workspace.shared_root(spark):
+        # Computed once: the new rows are fixed here, counted, and then appended.
+        staged = f"{workspace.run_folder(spark, 'append')}/rows"
+        write_parquet(df, staged)
+        df = spark.read.schema(df.schema).parquet(staged)
+    rows = df.count()
+    if rows:
+        writer = df.write.mode("append").format(fmt)
+        (writer.options(**CSV_WRITE_OPTIONS) if fmt == "csv" else writer).save(path)
+    return rows
 
 
 class VersionedTable:
-    """A table kept as numbered Parquet versions under one folder.
+    """A table kept as numbered versions, Parquet or headed CSV, under one folder.
 
     Writing never touches earlier versions. A version becomes current only
     when its write has committed (Spark's ``_SUCCESS`` marker), so a stop
     mid-write leaves the previous version current and readable.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet"):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.fmt = fmt
 
     def _path(self, version: int) -> str:
         return f"{self.root}/v{version:05d}"
@@ -132,13 +144,13 @@ class VersionedTable:
         version = self.current() if version is None else version
         if version is None:
             raise FileNotFoundError(f"no committed version under {self.root}")
-        return self.spark.read.parquet(self._path(version))
+        return read_csv(self.spark, self._path(version)) if self.fmt == "csv" else self.spark.read.parquet(self._path(version))
 
     def write(self, df: DataFrame) -> tuple[int, int]:
         """Write ``df`` as the next version; returns ``(version, rows)``."""
         existing = self._all_versions()
         version = (existing[-1] + 1) if existing else 1
-        rows = write_parquet(df, self._path(version), mode="errorifexists")
+        rows = (write_csv if self.fmt == "csv" else write_parquet)(df, self._path(version))
         return version, rows
 
 
