@@ -30,8 +30,3 @@ def text_to_bigint(c: Column | str) -> Column:
 
 def is_ascii_digits(c: Column | str) -> Column:
     return col_of(c).rlike("^[0-9]+$")
-
-
-def key_text(c: Column | str) -> Column:
-    """A key compared as text: integers in decimal, trimmed."""
-    return strip(col_of(c).cast("string"))

@@ -24,16 +24,6 @@ def is_blank(c: Column | str) -> Column:
     return c.isNull() | (strip(c) == "")
 
 
-def non_blank(c: Column | str) -> Column:
-    return ~is_blank(c)
-
-
-def null_if_blank(c: Column | str) -> Column:
-    """The stripped value, or null when blank."""
-    s = strip(c)
-    return F.when(s != "", s)
-
-
 def strip_quotes(c: Column | str) -> Column:
     """Delete every double quote, then strip. Null stays null."""
     return strip(F.replace(col_of(c), F.lit('"'), F.lit("")))
@@ -70,11 +60,3 @@ def join_all(arr: Column, sep: str) -> Column:
     """Non-null items in order, duplicates kept, joined by ``sep``; empty or null gives null."""
     items = F.filter(arr, lambda x: x.isNotNull())
     return F.when(F.size(items) > 0, F.array_join(items, sep))
-
-
-def merge_name_lists(names: Column, sep_in: str = ";", sep_out: str = "; ") -> Column:
-    """Split each name on ``sep_in``, strip, drop blanks, keep first occurrences
-    (case-sensitive) and join with ``sep_out``. ``names`` is an ordered array."""
-    tokens = F.flatten(F.transform(names, lambda n: F.coalesce(F.split(n, sep_in), F.array().cast("array<string>"))))
-    kept = F.filter(F.transform(tokens, lambda t: strip(t)), lambda t: t != "")
-    return F.array_join(F.array_distinct(kept), sep_out)

@@ -20,11 +20,6 @@ def _cols(names: Sequence[str | Column]) -> list[Column]:
     return [F.col(n) if isinstance(n, str) else n for n in names]
 
 
-def distinct_rows(df: DataFrame) -> DataFrame:
-    """Remove exact duplicate rows."""
-    return df.distinct()
-
-
 def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
                latest: bool = False) -> DataFrame:
     """Keep the first whole row per exact key, first by ``order`` (the last

@@ -57,7 +57,3 @@ def nested_as_values(df: DataFrame, sep: str = ",") -> DataFrame:
         else:
             out.append(c)
     return df.select(*out)
-
-
-def is_text(t: DataType) -> bool:
-    return isinstance(t, StringType)

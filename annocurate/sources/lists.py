@@ -69,11 +69,6 @@ def allowlist_aids(list_lines: DataFrame, prefix: str = ALLOWLIST_PREFIX) -> Dat
             .where(F.col("aid").isNotNull()).distinct())
 
 
-def has_files(list_lines: DataFrame, prefix: str) -> bool:
-    """Whether any line was landed under ``prefix`` (a one-row probe)."""
-    return not lines_under(list_lines, prefix).select("file_name").isEmpty()
-
-
 def cell_line_names(list_lines: DataFrame, prefix: str = CELL_LINE_PREFIX,
                     header: str = "modified_name") -> DataFrame:
     """Distinct requested cell-line names as written (case and padding kept).
