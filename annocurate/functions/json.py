@@ -7,6 +7,8 @@ paths and higher-order functions without a fixed schema.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,6 +17,11 @@ from annocurate.functions.text import col_of, strip
 INTEGER_KINDS = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` over a value that is computed once."""
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
 def at(v: Column | str, path: str, type_: str = "variant") -> Column:
     """The value at ``path`` cast to ``type_``; null when absent or not castable."""
     return F.try_variant_get(col_of(v), path, type_)

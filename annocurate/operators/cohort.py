@@ -63,6 +63,14 @@ def _with_name_source(drugs: DataFrame) -> DataFrame:
     return drugs.join(F.broadcast(flags), F.col("dataset").eqNullSafe(F.col("_dataset")), "left").drop("_dataset")
 
 
+def with_names(drugs: DataFrame) -> DataFrame:
+    """Adds ``name``: the trimmed drug name from the column that the row's dataset
+    uses, null if blank."""
+    named = _with_name_source(drugs)
+    name = strip(F.when(F.col("use_treatment"), F.col("treatment_id")).otherwise(F.col("drug_name")))
+    return named.withColumn("name", F.nullif(name, F.lit(""))).drop("use_treatment")
+
+
 def vocabulary(drugs: DataFrame) -> DataFrame:
     """Distinct drug names as written (padding and case kept): treatment names,
     or legacy names for datasets without any treatment name."""
@@ -73,9 +81,7 @@ def vocabulary(drugs: DataFrame) -> DataFrame:
 
 def drug_names(drugs: DataFrame) -> DataFrame:
     """Distinct trimmed, non-blank drug names for name resolution (``name``)."""
-    named = _with_name_source(drugs)
-    drug = F.when(F.col("use_treatment"), F.col("treatment_id")).otherwise(F.col("drug_name"))
-    return named.select(strip(drug).alias("name")).where(F.col("name") != "").distinct()
+    return with_names(drugs).select("name").where(F.col("name").isNotNull()).distinct()
 
 
 def first_names(drugs: DataFrame) -> DataFrame:

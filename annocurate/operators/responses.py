@@ -6,6 +6,9 @@ transient (429, 500, 502, 503, 504 or a network error), the one fetched last
 (ties: the larger ``response_id``). The choice is a ``max_by`` aggregate, so it
 is partially aggregated on the map side: a key holding a large share of all
 rows still contributes one row per map task to the shuffle.
+
+Bodies are parsed where they are scanned. What a job wants of them is taken
+there too, and only that travels to the choice of the deciding attempt.
 """
 
 from __future__ import annotations
@@ -34,26 +37,6 @@ def _endpoint_filter(responses: DataFrame, endpoints) -> DataFrame:
     return responses.where(F.col("endpoint").isin(list(endpoints)))
 
 
-def decide(responses: DataFrame, endpoints=None, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
-    """One row per ``(endpoint, request_key)`` with the deciding attempt's
-    ``status`` and ``body`` (both null when none decides), the number of landed
-    rows and the largest attempt seen.
-
-    ``endpoints`` (a list or a predicate on ``endpoint``) restricts the scan;
-    the filter reaches the Parquet reader.
-    """
-    rows = _endpoint_filter(responses, endpoints)
-    status = F.col("status")
-    deciding = (F.col("attempt") <= max_attempts) & status.isNotNull() & ~status.isin(*TRANSIENT_STATUSES)
-    ranked = F.when(deciding, F.struct("fetched_at", "response_id"))
-    return (rows.groupBy("endpoint", "request_key")
-            .agg(F.max_by(F.struct("status", "body"), ranked).alias("_d"),
-                 F.count(F.lit(1)).alias("landed_rows"),
-                 F.max("attempt").alias("max_attempt"))
-            .select("endpoint", "request_key", F.col("_d.status").alias("status"),
-                    F.col("_d.body").alias("raw_body"), "landed_rows", "max_attempt"))
-
-
 def parsed_body(body: Column) -> Column:
     """The whole text as one JSON value; null if it is not valid JSON.
 
@@ -68,33 +51,37 @@ def parsed_body(body: Column) -> Column:
     return F.when(F.octet_length(body) >= MOST_BODY_BYTES, too_large).otherwise(whole)
 
 
-def classify(decided: DataFrame) -> DataFrame:
-    """Add ``doc`` (the parsed body as a variant, JSON endpoints only), ``body``
-    (null unless usable) and ``error``."""
+def outcomes(responses: DataFrame, content: Column | None = None, endpoints=None,
+             max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
+    """The outcome of each request: ``(endpoint, request_key, error, content,
+    landed_rows, max_attempt)``.
+
+    ``error`` is null for a usable body, else one of ``Retries exhausted``,
+    ``Invalid JSON``, ``404 (not found)``, ``400 (bad request)`` or ``HTTP <status>``.
+    ``content`` is what the expression of that name takes from a usable body,
+    given as ``doc`` (parsed, JSON endpoints only) and ``body`` (text).
+    ``endpoints`` (a list or a predicate on ``endpoint``) restricts the scan; the
+    filter reaches the Parquet reader.
+    """
     # Repeated keys are valid JSON; the last one counts.
-    decided.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    status = F.col("status")
-    is_text = F.col("endpoint").isin(*TEXT_ENDPOINTS)
-    with_doc = decided.withColumn("doc", F.when((status == 200) & ~is_text, parsed_body(F.col("raw_body"))))
-    error = (F.when(status.isNull(), F.lit(RETRIES_EXHAUSTED))
-             .when(status == 200, F.when(is_text | F.col("doc").isNotNull(), F.lit(None).cast("string"))
-                   .otherwise(F.lit(INVALID_JSON)))
+    responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    status, is_text = F.col("status"), F.col("endpoint").isin(*TEXT_ENDPOINTS)
+    deciding = (F.col("attempt") <= max_attempts) & status.isNotNull() & ~status.isin(*TRANSIENT_STATUSES)
+    parsed = _endpoint_filter(responses, endpoints).select(
+        "endpoint", "request_key", "attempt", "status", "body", F.when(deciding, F.struct("fetched_at", "response_id")).alias("_rank"),
+        F.when(deciding & (status == 200) & ~is_text, parsed_body(F.col("body"))).alias("doc"))
+    error = (F.when(status == 200, F.when(~is_text & F.col("doc").isNull(), F.lit(INVALID_JSON)))
              .when(status == 404, F.lit("404 (not found)"))
              .when(status == 400, F.lit("400 (bad request)"))
              .otherwise(F.concat(F.lit("HTTP "), status.cast("string"))))
-    return (with_doc.withColumn("error", error)
-            .withColumn("body", F.when(F.col("error").isNull(), F.col("raw_body"))))
-
-
-def response_outcomes(responses: DataFrame, endpoints=None, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
-    """``(endpoint, request_key, body, error)``: a usable body with null error,
-    or null body with one of ``Retries exhausted``, ``Invalid JSON``,
-    ``404 (not found)``, ``400 (bad request)`` or ``HTTP <status>``."""
-    return classify(decide(responses, endpoints, max_attempts)).select("endpoint", "request_key", "body", "error")
-
-
-def documents(responses: DataFrame, endpoints=None, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
-    """Outcomes with the parsed ``doc`` kept, for the extraction jobs:
-    ``(endpoint, request_key, doc, body, error)``."""
-    return classify(decide(responses, endpoints, max_attempts)).select(
-        "endpoint", "request_key", "doc", "body", "error")
+    usable = (status == 200) & (is_text | F.col("doc").isNotNull())
+    taken = F.struct(error.alias("error"), F.when(usable, F.lit(None) if content is None else content).alias("content"))
+    # A generated row, unlike a selected column, is made before the sort of the
+    # aggregation, so that no body is sorted or shuffled.
+    rows = parsed.select("endpoint", "request_key", "attempt", "_rank", F.inline(F.array(taken)))
+    decided = rows.groupBy("endpoint", "request_key").agg(
+        F.max_by(F.struct("error", "content"), "_rank").alias("_d"),
+        F.count(F.lit(1)).alias("landed_rows"), F.max("attempt").alias("max_attempt"))
+    return decided.select(
+        "endpoint", "request_key", F.when(F.col("_d").isNull(), F.lit(RETRIES_EXHAUSTED)).otherwise(F.col("_d.error")).alias("error"),
+        F.col("_d.content").alias("content"), "landed_rows", "max_attempt")

@@ -118,9 +118,19 @@ def top_linked_assays(spark: SparkSession, root: str, k: int = TOP_ASSAYS) -> Da
     return ranked.join(names, "bioassay_aid", "left").select("rank", "bioassay_aid", "compounds", "assay_name")
 
 
+def compound_target_potency(spark: SparkSession, root: str) -> DataFrame:
+    """How strongly each cohort compound acts on each protein target: the smallest
+    and the median concentration per kind of measurement, over its allowed assays."""
+    b = Build(spark, root)
+    rows = extract.measured_target_rows(b.responses()).join(b.cid_links(), ["pubchem_cid", "bioassay_aid"], "left_semi")
+    return (rows.groupBy("pubchem_cid", "target_accession", "activity_name")
+            .agg(F.count(F.lit(1)).alias("measurements"), F.countDistinct("bioassay_aid").alias("assays"),
+                 F.min("value_um").alias("min_um"), F.median("value_um").alias("median_um")))
+
+
 def active_compounds_per_target(spark: SparkSession, root: str) -> DataFrame:
     """Per protein target accession, distinct compounds and assays reported active."""
-    rows = extract.active_target_rows(Build(spark, root).docs(extract.ASSAY_SUMMARY))
+    rows = extract.active_target_rows(Build(spark, root).responses())
     return (rows.groupBy("target_accession")
             .agg(F.countDistinct("pubchem_cid").alias("compounds"),
                  F.countDistinct("bioassay_aid").alias("assays")))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from annocurate.functions import schemas as S
 from annocurate.functions.text import first_before, has_token, strip, strip_quotes
-from annocurate.operators import cohort, dedup, extract, lookups, responses
+from annocurate.operators import cohort, dedup, extract, lookups
 from annocurate.operators.flatten import nested_as_text, nested_as_values
 from annocurate.sources import lists, workspace
 from annocurate.sources.landed import Landed
@@ -69,20 +69,8 @@ class Build:
     def stamp(self) -> Column:
         return run_stamp(self.as_of)
 
-    # ------------------------------------------------------------ responses
-
-    def decided(self) -> DataFrame:
-        """Deciding attempt per request, over every endpoint."""
-        return self._once("decided", lambda: responses.decide(self.t("api_responses")))
-
-    def docs(self, endpoint: str) -> DataFrame:
-        """Outcomes of one endpoint with the parsed body; the endpoint filter
-        reaches the Parquet scan."""
-        return self._once(f"docs:{endpoint}", lambda: responses.documents(
-            self.t("api_responses"), [endpoint]).where(F.col("endpoint") == endpoint))
-
-    def outcomes(self) -> DataFrame:
-        return self._once("outcomes", lambda: responses.classify(self.decided()))
+    def responses(self) -> DataFrame:
+        return self.t("api_responses")
 
     # ------------------------------------------------------------ cohort and names
 
@@ -115,9 +103,9 @@ class Build:
             .groupBy("cid").agg(F.min("molecule_chembl_id").alias("molecule_chembl_id"))))
 
     def max_phases(self) -> DataFrame:
-        return self._once("max_phases", lambda: extract.max_phase(self.docs(extract.CHEMBL_MOLECULE)))
+        return self._once("max_phases", lambda: extract.max_phase(self.responses()))
 
-    def _enrich(self, base: DataFrame) -> DataFrame:
+    def enriched(self, base: DataFrame) -> DataFrame:
         """Properties, ChEMBL ID, phase and drug-likeness for ``(cid, mapped_name)`` rows."""
         phases = self.max_phases().withColumnRenamed("molecule_chembl_id", "_molecule")
         # Compounds without a ChEMBL ID get keys of their own, so they do not crowd one task.
@@ -130,12 +118,12 @@ class Build:
 
     def cid_compounds(self) -> DataFrame:
         """CID job compound table: one row per cohort CID with properties."""
-        return self._once("cid_compounds", lambda: self._enrich(
+        return self._once("cid_compounds", lambda: self.enriched(
             self.cohort().join(cohort.first_names(self.drugs()), "cid", "left")), shared=True)
 
     def name_compounds(self) -> DataFrame:
         """Name job compound table: one row per resolved ``(cid, name)``."""
-        return self._once("name_compounds", lambda: self._enrich(
+        return self._once("name_compounds", lambda: self.enriched(
             self.name_cids().select("cid", F.col("name").alias("mapped_name"))))
 
     def clean_steps(self) -> list[tuple[str, DataFrame]]:
@@ -169,10 +157,10 @@ class Build:
     # ------------------------------------------------------------ synonyms
 
     def json_synonyms(self) -> DataFrame:
-        return self._once("json_synonyms", lambda: extract.json_synonyms(self.docs(extract.SYNONYMS_JSON)))
+        return self._once("json_synonyms", lambda: extract.json_synonyms(self.responses()))
 
     def text_synonyms(self) -> DataFrame:
-        return self._once("text_synonyms", lambda: extract.text_synonyms(self.docs(extract.SYNONYMS_TEXT)))
+        return self._once("text_synonyms", lambda: extract.text_synonyms(self.responses()))
 
     def synonyms(self) -> DataFrame:
         """JSON synonyms, text synonyms only for compounds without JSON ones, one
@@ -204,7 +192,7 @@ class Build:
     # ------------------------------------------------------------ assays
 
     def assay_links(self) -> DataFrame:
-        return self._once("assay_links", lambda: extract.assay_links(self.docs(extract.ASSAY_SUMMARY)), shared=True)
+        return self._once("assay_links", lambda: extract.assay_links(self.responses()), shared=True)
 
     def allow_list(self) -> DataFrame:
         return self._once("allow_list", lambda: lists.allowlist_aids(self.t("list_lines")))
@@ -235,11 +223,11 @@ class Build:
             empty_keeps_all=False).select("pubchem_cid", "bioassay_aid"))
 
     def assay_details(self) -> DataFrame:
-        return self._once("assay_details", lambda: extract.assay_details(self.docs(extract.ASSAY_DESCRIPTION)))
+        return self._once("assay_details", lambda: extract.assay_details(self.responses()))
 
     def name_links(self) -> DataFrame:
         def build():
-            links = extract.labelled_assay_links(self.docs(extract.ASSAY_SUMMARY)).join(
+            links = extract.labelled_assay_links(self.responses()).join(
                 self.name_cids().select(F.col("cid").alias("pubchem_cid")).distinct(), "pubchem_cid", "left_semi")
             links = self.allowed(links, empty_keeps_all=True)
             details = self.assay_details().withColumnRenamed("aid", "bioassay_aid")
@@ -249,7 +237,7 @@ class Build:
         return self._once("name_links", build)
 
     def assay_records(self) -> DataFrame:
-        return self._once("assay_records", lambda: extract.assay_records(self.docs(extract.ASSAY_DESCRIPTION)))
+        return self._once("assay_records", lambda: extract.assay_records(self.responses()))
 
     def assay_table(self) -> DataFrame:
         """One assay record per distinct AID the links mention."""
@@ -274,7 +262,7 @@ class Build:
     # ------------------------------------------------------------ toxicity
 
     def toxicity_records(self) -> DataFrame:
-        return self._once("toxicity_records", lambda: extract.toxicity(self.docs(extract.TOXICITY_VIEW)))
+        return self._once("toxicity_records", lambda: extract.toxicity(self.responses()))
 
     def toxicity_table(self) -> DataFrame:
         """A row for every cohort CID, nulls where no record could be read."""

@@ -17,6 +17,8 @@ from annocurate.plans.build import DRUG_INFO_TOKEN, Build
 from annocurate.plans.cohorts import DECIMAL_CID_SQL
 from annocurate.sources.landed import Landed
 
+# Properties fetched from here on are merged into the loaded ones.
+REFRESHED_SINCE = "2026-01-01T00:00:00Z"
 # Text columns of the property table shown by the quote-stripping job.
 QUOTED_COLUMNS = ("Title", "IUPACName", "InChIKey", "SMILES", "AnnotationTypes")
 
@@ -138,6 +140,57 @@ def structures_in_allowed_assays(spark: SparkSession, root: str) -> DataFrame:
                     F.coalesce("allowed_assays", F.lit(0)).cast("bigint").alias("allowed_assays")))
 
 
+def compare_compounds(loaded: DataFrame, batch: DataFrame) -> DataFrame:
+    """Merge a batch of property rows into the loaded ones.
+
+    Per CID the latest row of the batch wins over the latest loaded one. Returns
+    the merged row with ``status`` (``inserted``, ``updated``, ``unchanged``, or
+    ``kept`` if the batch lacks the CID) and ``changed``, the properties that an
+    update changes. Two nulls are equal.
+    """
+    columns = [c for c in loaded.columns if c != "CID"]
+    both = (loaded.select("CID", F.struct(*columns).alias("row"), F.lit(False).alias("fresh"))
+            .unionByName(batch.select("CID", F.struct(*columns).alias("row"), F.lit(True).alias("fresh"))))
+    at = F.col("row.fetched_at")
+    found = both.groupBy("CID").agg(F.max_by("row", F.when(~F.col("fresh"), at)).alias("old"),
+                                    F.max_by("row", F.when(F.col("fresh"), at)).alias("new"))
+    differing = F.array_compact(F.array(*(F.when(~F.col("new")[c].eqNullSafe(F.col("old")[c]), F.lit(c))
+                                          for c in columns if c != "fetched_at")))
+    known = F.col("old").isNotNull() & F.col("new").isNotNull()
+    changed = F.when(known, differing).otherwise(F.array().cast("array<string>"))
+    status = (F.when(F.col("new").isNull(), "kept").when(F.col("old").isNull(), "inserted")
+              .when(F.size("changed") > 0, "updated").otherwise("unchanged"))
+    return (found.where(F.col("old").isNotNull() | F.col("new").isNotNull()).withColumn("changed", changed)
+            .select("CID", F.coalesce("new", "old").alias("row"), status.alias("status"), "changed")
+            .select("CID", "row.*", "status", "changed"))
+
+
+def _split_by_fetch(spark: SparkSession, root: str, since: str) -> tuple[DataFrame, DataFrame]:
+    props, start = Landed(spark, root).table("compound_props"), F.lit(since).cast("timestamp")
+    return props.where(F.col("fetched_at") < start), props.where(F.col("fetched_at") >= start)
+
+
+def refresh_compound_table(spark: SparkSession, root: str, since: str = REFRESHED_SINCE) -> DataFrame:
+    """Which compounds do the properties fetched from ``since`` on add or change,
+    and in what?"""
+    return compare_compounds(*_split_by_fetch(spark, root, since)).select(
+        F.col("CID").alias("cid"), "fetched_at", "status", "changed")
+
+
+def run_compound_refresh(spark: SparkSession, root: str, table_dir: str, since: str = REFRESHED_SINCE) -> dict:
+    """Merge the properties fetched from ``since`` on into the table under
+    ``table_dir``, as a new version beside the old one.
+
+    The first run writes the earlier properties first. Merging a batch again
+    changes nothing. Returns the versions and the rows in, out and removed.
+    """
+    from annocurate.sources import sinks
+    earlier, batch = _split_by_fetch(spark, root, since)
+    return sinks.rewrite_table(sinks.VersionedTable(spark, table_dir),
+                               lambda loaded: compare_compounds(loaded, batch).select(*loaded.columns),
+                               initial=dedup.keep_first(earlier, ["CID"], ["fetched_at"], latest=True))
+
+
 def run_name_job(spark: SparkSession, root: str, out_dir: str) -> dict[str, int]:
     """Write the name job's compound, synonym and assay-link tables as CSV.
 
