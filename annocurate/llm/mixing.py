@@ -24,8 +24,11 @@ WORD = r"[^\x20\x09-\x0D]+"
 MOST_REPEATS = 3
 # Blocks a source is cut into; a block of a small source is a single document.
 BLOCKS = 4096
-# Words in an output shard, about 50 MB of text.
+# Words in an output file, about 50 MB of text.
 SHARD_WORDS = 8_000_000
+# Most shards that the splitting tree deals blocks to, so that each gets several
+# blocks of every source. Beyond that, shards are split further by document.
+MOST_SHARDS = BLOCKS // 16
 # Blocks up to this number are sent to every executor (some 50 bytes each).
 BROADCAST_BLOCKS = 400_000
 
@@ -123,7 +126,9 @@ class Mix:
         totals = {r["source"]: r["size"] for r in self.sizes.groupBy("source").agg(F.sum("size").alias("size")).collect()}
         targets = capped_targets(totals, weights or rotating_weights(list(totals)))
         names = sorted(totals, key=lambda s: (s is None, (s or "").encode()))
-        self.shards = max(1, math.ceil(sum(totals.values()) / SHARD_WORDS))
+        files = max(1, math.ceil(sum(totals.values()) / SHARD_WORDS))
+        self.shards = min(files, MOST_SHARDS)
+        self.files_per_shard = math.ceil(files / self.shards)
         self.sources = spark.createDataFrame([(i, s, totals[s], targets[s]) for i, s in enumerate(names)],
                                              "source_no int, source_name string, source_size long, target double")
         # A mix names its sources one by one, so this table is always small.
@@ -155,11 +160,13 @@ class Mix:
 
     def documents(self, docs: DataFrame) -> DataFrame:
         """The mixed documents: each row as often as the mix takes it, with the
-        columns of ``docs``, in files by shard and in random order within each."""
+        columns of ``docs``, in files by shard and in random order within each.
+        A shard that is too large for one file is split at random over several."""
         rows = self.matched(docs.select(F.struct(*docs.columns).alias("row"), "source", self._block().alias("block")))
         shuffled = F.xxhash64("row.doc_id", "shard", F.lit(self.seed))
+        file = F.col("shard") * self.files_per_shard + F.pmod("turn", F.lit(self.files_per_shard)).cast("int")
         return (rows.select("row", F.explode("shards").alias("shard")).withColumn("turn", shuffled)
-                .repartitionById(self.shards, F.col("shard")).sortWithinPartitions("turn").select("row.*"))
+                .repartitionById(self.shards * self.files_per_shard, file).sortWithinPartitions("turn").select("row.*"))
 
 
 def mix_documents(docs: DataFrame, weights: dict[str | None, float] | None = None, seed: int = 11) -> DataFrame:

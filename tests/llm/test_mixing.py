@@ -52,5 +52,17 @@ def test_sources_come_near_their_targets(spark, monkeypatch):
     assert Counter(r["doc_id"] for r in again) == drawn
 
 
+def test_large_shards_are_split_over_files(spark, monkeypatch):
+    docs = spark.createDataFrame([(i, "w " * 10, f"s{i % 2}", "x", i) for i in range(2000)], DOCS)
+    whole = Counter(r["doc_id"] for r in mixing.mix_documents(docs).collect())
+    monkeypatch.setattr(mixing, "SHARD_WORDS", 1000)
+    monkeypatch.setattr(mixing, "MOST_SHARDS", 4)
+    mixed = mixing.mix_documents(docs)
+    assert mixed.rdd.getNumPartitions() == 20
+    sizes = [len(part) for part in mixed.rdd.glom().collect()]
+    assert min(sizes) > 50 and max(sizes) < 170
+    assert Counter(r["doc_id"] for r in mixed.collect()) == whole
+
+
 def test_empty_table(spark):
     assert mixing.mix_documents(spark.createDataFrame([], DOCS)).count() == 0
