@@ -60,12 +60,35 @@ def segment_rule(word: str) -> UrlRule:
     return UrlRule(f"/{word}/", BLOCK, rf"/{_literal(word)}(?:[/?#.]|$)", tuple(re.findall(TOKEN, word)))
 
 
+def host_rule(word: str, *unless: str) -> UrlRule:
+    """Block hosts with ``word`` as a whole token, but not those that also hold
+    a token of ``unless``. User names before an ``@`` do not count as host."""
+    spared = rf"(?!(?:[^/?#]*[^a-z0-9/?#])?(?:{'|'.join(unless)})(?![a-z0-9]))" if unless else ""
+    return UrlRule(f"host {word}", BLOCK, rf"^{spared}(?:[^/?#]*[^a-z0-9/?#])?{word}(?![a-z0-9]|[^/?#]*@)", (word,))
+
+
 # Parts of a site that hold no text of their own: accounts, shops, listings.
-GENERAL_RULES = tuple(segment_rule(w) for w in (
+SEGMENT_RULES = tuple(segment_rule(w) for w in (
     "login", "logout", "signin", "signup", "register", "account", "password", "cart", "checkout", "basket",
     "wishlist", "search", "tag", "tags", "calendar", "feed", "rss", "print", "share", "admin", "wp-admin",
     "wp-login", "cgi-bin", "captcha", "unsubscribe"))
 
+# Sites that name themselves as gambling, pornography, pill shops, spam or ad tracking.
+# Words with a harmless use as well are spared beside a word that tells of it.
+HOST_RULES = (*(host_rule(w) for w in (
+    "casino", "casinos", "bets", "betting", "sportsbook", "bookmaker", "bookmakers", "poker", "roulette", "jackpot",
+    "porn", "porno", "xxx", "hentai", "nudes", "camgirls", "escorts",
+    "pill", "pills", "viagra", "cialis", "levitra",
+    "spammer", "spammers", "linkfarm",
+    "adserver", "adservers", "adservice", "adtrack", "adtracker", "adtracking", "popunder")),
+    host_rule("gambling", "addiction", "help", "commission", "gov"),
+    host_rule("adult", "education", "learning", "literacy", "care", "edu", "gov"),
+    host_rule("sex", "education", "health", "edu", "gov"),
+    host_rule("spam", "anti", "filter", "stop", "report"),
+    host_rule("ads", "edu"))
+
+GENERAL_RULES = (*SEGMENT_RULES, *HOST_RULES)
+
 
 def host_and_path(url: Column) -> tuple[Column, Column, Column]:
     """Host in lower case, path, and what follows the path.
