@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from annocurate.functions import schemas as S
 from annocurate.operators import audits
 from annocurate.plans.build import Build
-from annocurate.sources import sinks
+from annocurate.sources import sinks, workspace
 
 LOG = logging.getLogger(__name__)
 SPECS = {spec.name: spec for spec in S.LOAD_ORDER}
@@ -123,15 +123,16 @@ def cascade_delete(tables: dict[str, DataFrame], cids: DataFrame) -> dict[str, D
 
 def assay_delete(tables: dict[str, DataFrame], aids: Iterable[int]) -> dict[str, DataFrame]:
     """The loaded tables without the given assays; refused while any link still
-    points at one of them, naming the blocking links."""
+    points at one of them. The error gives the number of blocking links and the
+    Parquet table, under the session's shared folder, that holds them all."""
     spark = tables["bioassays"].sparkSession
     gone = spark.createDataFrame([(int(a),) for a in aids], "aid bigint")
     blocking = (tables["compound_bioassays"].join(gone.select(F.col("aid").alias("bioassay_aid")),
-                                                  "bioassay_aid", "left_semi").orderBy("bioassay_aid", "pubchem_cid"))
+                                                  "bioassay_aid", "left_semi"))
     if not blocking.isEmpty():
-        # The caller names the assays, and the message names every link to them.
-        shown = ", ".join(f"({r.pubchem_cid}, {r.bioassay_aid})" for r in blocking.toLocalIterator())
-        raise ValueError(f"assay still linked from compound_bioassays (pubchem_cid, bioassay_aid): {shown}")
+        path = workspace.run_folder(spark, "blocking_links")
+        count = sinks.write_parquet(blocking, path)
+        raise ValueError(f"assay still linked from compound_bioassays: {count} blocking links, listed in {path}")
     out = dict(tables)
     out["bioassays"] = tables["bioassays"].join(gone, "aid", "left_anti")
     return out

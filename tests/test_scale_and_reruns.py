@@ -80,12 +80,14 @@ def test_links_without_assay_ids_are_refused(spark):
         assays.mentioned_assays(spark.createDataFrame([(1,)], "pubchem_cid long"))
 
 
-def test_every_blocking_link_is_named(spark):
-    links = spark.createDataFrame([(i, 5) for i in range(60)], "pubchem_cid long, bioassay_aid long")
-    tables = {"compound_bioassays": links, "bioassays": spark.createDataFrame([(5,)], "aid long")}
-    with pytest.raises(ValueError) as refused:
-        warehouse.assay_delete(tables, [5])
-    assert all(f"({i}, 5)" in str(refused.value) for i in range(60))
+def test_every_blocking_link_is_listed_in_a_table(spark):
+    links = spark.createDataFrame([(i, 5 + i % 2) for i in range(6000)], "pubchem_cid long, bioassay_aid long")
+    tables = {"compound_bioassays": links, "bioassays": spark.createDataFrame([(5,), (6,), (7,)], "aid long")}
+    with pytest.raises(ValueError, match="3000 blocking links, listed in ") as refused:
+        warehouse.assay_delete(tables, [5, 7])
+    listed = spark.read.parquet(str(refused.value).split("listed in ")[1]).collect()
+    assert sorted((r.pubchem_cid, r.bioassay_aid) for r in listed) == [(i, 5) for i in range(0, 6000, 2)]
+    assert [r.aid for r in warehouse.assay_delete(tables, [7])["bioassays"].orderBy("aid").collect()] == [5, 6]
 
 
 def test_name_conflicts_match_plain_python(spark, sf_small):
