@@ -55,14 +55,21 @@ def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
                  width: int = SHINGLE_WORDS) -> DataFrame:
     """``(doc_id, fp)`` of every document; ``fp`` holds the 64 bits as a long."""
 
+    return _fingerprinted(docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("binary").alias("text")),
+                          "doc_id long", width)
+
+
+def _fingerprinted(source: DataFrame, keys: str, width: int) -> DataFrame:
+    """The columns ``keys`` of ``source`` with ``fp`` in place of the text, its last column."""
+
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rows:
-            bits = np.fromiter((fingerprint(t, width) for t in batch.column(1).to_pylist()), np.uint64, batch.num_rows)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(bits.view(np.int64))], ["doc_id", "fp"])
+            *kept, texts = batch.columns
+            bits = np.fromiter((fingerprint(t, width) for t in texts.to_pylist()), np.uint64, batch.num_rows)
+            yield pa.RecordBatch.from_arrays([*kept, pa.array(bits.view(np.int64))], [*batch.schema.names[:-1], "fp"])
 
-    send_texts_in_small_batches(docs.sparkSession)
-    source = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("binary").alias("text"))
-    return source.mapInArrow(batches, "doc_id long, fp long")
+    send_texts_in_small_batches(source.sparkSession)
+    return source.mapInArrow(batches, f"{keys}, fp long")
 
 
 def _subtrees(prints: DataFrame, budget: int) -> DataFrame:
@@ -130,6 +137,13 @@ def _join_subtrees(budget: int):
     return links
 
 
+def _linked(distinct: DataFrame, budget: int) -> DataFrame:
+    """``(node, component)`` of the distinct fingerprints ``fp``, whose nodes ``doc_id`` names."""
+    trees = _subtrees(distinct, budget)
+    by_subtree = trees.repartition("bit_order", F.expr("shiftrightunsigned(bits, 64 - shared)"))
+    return smallest_reachable(by_subtree.mapInArrow(_join_subtrees(budget), "a long, b long"))
+
+
 def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                      width: int = SHINGLE_WORDS, budget: int = MAX_BITS) -> DataFrame:
     """Group documents whose fingerprints are linked by ``budget`` or fewer bits.
@@ -142,10 +156,7 @@ def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     """
     prints = stored(fingerprints(docs, id_col, text_col, width), "fingerprints")
     distinct = prints.groupBy("fp").agg(F.min("doc_id").alias("doc_id"))
-    trees = _subtrees(distinct.where(F.col("doc_id").isNotNull()), budget)
-    by_subtree = trees.repartition("bit_order", F.expr("shiftrightunsigned(bits, 64 - shared)"))
-    links = by_subtree.mapInArrow(_join_subtrees(budget), "a long, b long")
-    reached = smallest_reachable(links)
+    reached = _linked(distinct.where(F.col("doc_id").isNotNull()), budget)
     groups = (distinct.join(reached, distinct["doc_id"] == reached["node"], "left")
               .select("fp", F.coalesce("component", "doc_id").alias("component_id")))
     return prints.join(groups, "fp").select(
@@ -153,13 +164,33 @@ def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
 
 def keep_one_per_group(docs: DataFrame, width: int = SHINGLE_WORDS, budget: int = MAX_BITS) -> DataFrame:
-    """The documents without near copies: of each group, the rows with the
-    smallest ``doc_id`` stay. Columns are those of ``docs``. Rows with a null ID
-    have no identity to compare and stay."""
-    groups = near_copy_groups(docs.select("doc_id", "text"), width=width, budget=budget)
+    """The documents without near copies: exactly one row of each group stays.
+
+    It is one with the smallest ``doc_id``; null IDs come last. Texts are grouped
+    by fingerprint alone, so different texts that share an ID are judged apart.
+    Columns are those of ``docs``.
+    """
+    # Rows are known by ID and text; the digest stands for the text, so that no text is stored or shuffled here.
+    number, digest = F.col("doc_id").cast("long"), F.unhex(F.md5(F.coalesce(F.col("text").cast("binary"), F.lit(b""))))
+    prints = stored(_fingerprinted(docs.select(number.alias("doc_id"), digest.alias("digest"), F.col("text").cast("binary")),
+                                   "doc_id long, digest binary", width), "fingerprints")
+    distinct = prints.groupBy("fp").agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "digest")).alias("least"))
+    reached = _linked(distinct.select("fp", F.col("fp").alias("doc_id")), budget)
+    stays = (distinct.join(reached, distinct["fp"] == reached["node"], "left")
+             .groupBy(F.coalesce("component", "fp")).agg(F.min("least").alias("least"))
+             .select(F.col("least.doc_id").alias("kept_id"), F.col("least.digest").alias("kept_digest")))
+    rows = prints.groupBy("doc_id", "digest").agg(F.count("*").alias("rows"))
+    same = rows["doc_id"].eqNullSafe(stays["kept_id"]) & (rows["digest"] == stays["kept_digest"])
     # Written first, so that Spark knows its size and need not shuffle the texts if it is small.
-    surplus = stored(groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct(), "near_copies")
-    return docs.join(surplus, "doc_id", "left_anti").select(docs.columns)
+    surplus = stored(rows.join(stays, same, "left").where(F.col("kept_digest").isNull() | (F.col("rows") > 1))
+                     .select(F.col("doc_id").alias("known_id"), F.col("digest").alias("known_digest"),
+                             F.col("kept_digest").isNotNull().alias("repeated")), "near_copies")
+    found = number.eqNullSafe(surplus["known_id"]) & (digest == surplus["known_digest"])
+    single, repeated = docs.join(surplus, found, "left_anti"), surplus.where("repeated")
+    if repeated.isEmpty():
+        return single
+    return single.unionByName(docs.join(repeated, found, "left_semi").withColumn("_text_digest", digest)
+                              .dropDuplicates(["doc_id", "_text_digest"]).drop("_text_digest"))
 
 
 def document_near_copies(spark: SparkSession, root: str) -> DataFrame:

@@ -69,7 +69,20 @@ def test_one_document_of_each_group_stays(spark):
     assert sorted(r["doc_id"] for r in kept.collect()) == [1, 2]
 
 
+def test_repeated_and_missing_ids_lose_no_text_and_keep_no_copy(spark):
+    rows = [(1, "a b c d", "x"), (2, "A b c d", "x"), (2, "unlike all others", "x"),  # one ID, two texts
+            (3, "landed two times", "x"), (3, "landed two times", "x"), (4, "Landed two times", "x"),
+            (5, "shared id one", "x"), (5, "another text of five", "x"), (6, "", "x"), (6, None, "x"),
+            (None, "no id at all", "x"), (None, "No id at all", "x"), (None, "no id at all", "x"), (None, "A B c d", "x")]
+    kept = near_copies.keep_one_per_group(spark.createDataFrame(rows, DOCS).repartition(3))
+    assert kept.columns == ["doc_id", "text", "source"]
+    assert sorted(((r["doc_id"] or 99), (r["text"] or "").lower()) for r in kept.collect()) == [
+        (1, "a b c d"), (2, "unlike all others"), (3, "landed two times"), (5, "another text of five"), (5, "shared id one"),
+        (6, ""), (99, "no id at all")]
+
+
 def test_empty_table(spark):
+    assert near_copies.keep_one_per_group(spark.createDataFrame([], DOCS)).count() == 0
     assert near_copies.near_copy_groups(spark.createDataFrame([], DOCS)).count() == 0
 
 
