@@ -31,7 +31,7 @@ LANDED_FOREIGN_KEYS = (
 # Compound-side outputs: key columns, and foreign keys (child column, parent, parent column).
 OUTPUT_KEYS = {
     "compounds": ("cid",),
-    "synonyms": ("synonym", "pubchem_cid"),
+    "synonyms": ("synonym", "pubchem_cid", "source"),
     "links": ("pubchem_cid", "bioassay_aid"),
     "assays": ("aid",),
     "toxicity": ("pubchem_cid",),
@@ -89,10 +89,15 @@ def output_tables(b: Build) -> dict[str, DataFrame]:
 def audit_report(spark: SparkSession, root: str) -> DataFrame:
     """Row counts, duplicate checks and foreign-key checks over the five compound-side outputs.
 
-    Returns ``(table_name, check_name, status, metric, value)``; checks on an
-    empty table are ``skipped`` with value 0. Each table costs two grouped
+    Returns ``(table_name, check_name, status, metric, value)``. An empty table
+    has 0 rows, which is ``ok``; its other checks, and those against an empty
+    parent, are ``skipped`` with value 0."""
+    return report_on(output_tables(Build(spark, root, materialize=True)))
+
+
+def report_on(tables: dict[str, DataFrame]) -> DataFrame:
+    """The audit report of the given outputs. Each table costs two grouped
     aggregations (identical rows, keys) and each foreign key one join."""
-    tables = output_tables(Build(spark, root, materialize=True))
     per_table = _union([
         audits.duplicate_rows(df, with_rows=True).crossJoin(audits.duplicate_keys(df, OUTPUT_KEYS[name]))
         .select(F.lit(name).alias("table_name"), "rows", "surplus_rows", "duplicated_keys", "surplus_key_rows")
@@ -123,8 +128,9 @@ def audit_report(spark: SparkSession, root: str) -> DataFrame:
         .alias("m"))
     rows = table_rows.unionByName(fk_rows)
     always_ok = F.col("m.metric").isin("rows", "references")
-    status = (F.when(F.col("_empty"), "skipped").when(always_ok | (F.col("m.value") == 0), "ok")
+    skipped = F.col("_empty") & (F.col("m.check_name") != "rows")
+    status = (F.when(skipped, "skipped").when(always_ok | (F.col("m.value") == 0), "ok")
               .otherwise("issue"))
     return rows.select("table_name", F.col("m.check_name").alias("check_name"), status.alias("status"),
                        F.col("m.metric").alias("metric"),
-                       F.when(F.col("_empty"), F.lit(0)).otherwise(F.col("m.value")).cast("bigint").alias("value"))
+                       F.when(skipped, F.lit(0)).otherwise(F.col("m.value")).cast("bigint").alias("value"))

@@ -88,7 +88,7 @@ def compound_profile(spark: SparkSession, root: str) -> DataFrame:
     compounds = b.compound_table().select("cid", "molecule_chembl_id")
     syn = (b.cid_synonyms().groupBy(F.col("pubchem_cid").alias("cid"))
            .agg(F.array_sort(F.collect_list("synonym")).alias("synonyms")))
-    mech = (b.mechanism_table().groupBy("molecule_chembl_id")
+    mech = (b.mechanism_table().groupBy(F.col("molecule_chembl_id").alias("_molecule"))
             .agg(F.array_sort(F.collect_list(F.struct(F.col("mec_id"), F.col("action_type"),
                                                       F.col("target_chembl_id")))).alias("mechanisms")))
     assays = (b.purged_links().groupBy(F.col("pubchem_cid").alias("cid"))
@@ -97,7 +97,9 @@ def compound_profile(spark: SparkSession, root: str) -> DataFrame:
         "dili_severity_grade", "dili_annotation", "hepatotoxicity_likelihood_score").alias("toxicity"))
     tox = tox.groupBy("cid").agg(F.first("toxicity").alias("toxicity"))
     mech_type = "array<struct<mec_id:bigint,action_type:string,target_chembl_id:string>>"
-    return (compounds.join(syn, "cid", "left").join(mech, "molecule_chembl_id", "left")
+    # Compounds without a ChEMBL ID get keys of their own, so they do not crowd one task.
+    molecule = F.coalesce("molecule_chembl_id", F.concat(F.lit("none "), F.col("cid").cast("string")))
+    return (compounds.join(syn, "cid", "left").join(mech, molecule == F.col("_molecule"), "left")
             .join(assays, "cid", "left").join(tox, "cid", "left")
             .select("cid", "molecule_chembl_id",
                     F.coalesce("synonyms", F.array().cast("array<string>")).alias("synonyms"),

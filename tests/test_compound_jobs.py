@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import shutil
 
 import pytest
 
@@ -21,7 +20,9 @@ def test_name_job_writes_its_three_tables(spark, odd, scratch):
 
 def test_name_job_fails_without_a_resolved_name(spark, odd, scratch):
     root = os.path.join(scratch, "landed")
-    shutil.copytree(odd, root, ignore=shutil.ignore_patterns("id_lookup.parquet"))
+    os.mkdir(root)  # a copied folder would be as read-only as the tables' own
+    for table in set(os.listdir(odd)) - {"id_lookup.parquet"}:
+        os.symlink(os.path.join(odd, table), os.path.join(root, table))
     spark.read.parquet(f"{odd}/id_lookup.parquet").where("false").write.parquet(f"{root}/id_lookup.parquet")
     with pytest.raises(ValueError, match="no drug name"):
         compounds.run_name_job(spark, root, os.path.join(scratch, "out"))

@@ -117,6 +117,16 @@ def test_audit_report_statuses(spark, sf_small):
     assert all(r.status == "ok" for r in rep if r.metric in ("rows", "references") and r.value > 0)
 
 
+def test_audit_report_of_empty_tables(spark, odd):
+    tables = audit.output_tables(Build(spark, odd))
+    rep = audit.report_on({**tables, "links": tables["links"].limit(0), "assays": tables["assays"].limit(0)}).collect()
+    rows = {r.table_name: (r.status, r.value) for r in rep if r.check_name == "rows"}
+    assert rows["links"] == rows["assays"] == ("ok", 0) and rows["compounds"][1] > 0
+    others = [r for r in rep if r.table_name in ("links", "assays") and r.check_name != "rows"]
+    assert len(others) == 12 and {(r.status, r.value) for r in others} == {("skipped", 0)}
+    assert not any(r.status == "skipped" for r in rep if r.table_name not in ("links", "assays"))
+
+
 def test_cid_job_append_is_idempotent(spark, sf_small, scratch):
     from annocurate.streaming.appends import run_cid_job
     first = run_cid_job(spark, sf_small, f"{scratch}/cid")
