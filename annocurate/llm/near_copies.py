@@ -137,11 +137,15 @@ def _join_subtrees(budget: int):
     return links
 
 
-def _linked(distinct: DataFrame, budget: int) -> DataFrame:
-    """``(node, component)`` of the distinct fingerprints ``fp``, whose nodes ``doc_id`` names."""
-    trees = _subtrees(distinct, budget)
+def _groups(prints: DataFrame, budget: int) -> DataFrame:
+    """``(fp, group)`` of each distinct fingerprint: those linked by ``budget`` or
+    fewer bits, directly or through others, share a group."""
+    distinct = prints.select("fp").distinct()
+    # A fingerprint is its own node, so rows without an ID link others like any row.
+    trees = _subtrees(distinct.withColumn("doc_id", F.col("fp")), budget)
     by_subtree = trees.repartition("bit_order", F.expr("shiftrightunsigned(bits, 64 - shared)"))
-    return smallest_reachable(by_subtree.mapInArrow(_join_subtrees(budget), "a long, b long"))
+    reached = smallest_reachable(by_subtree.mapInArrow(_join_subtrees(budget), "a long, b long"))
+    return distinct.join(reached, distinct["fp"] == reached["node"], "left").select("fp", F.coalesce("component", "fp").alias("group"))
 
 
 def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -151,15 +155,15 @@ def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     Returns ``(doc_id, fingerprint, component_id)`` with one row per input row:
     the fingerprint as 16 hex digits and the smallest ``doc_id`` reachable over
     links. Null and empty texts have fingerprint 0 and are linked like others.
-    Rows with a null ID keep their row, and get the group of their fingerprint
-    (null if no row with an ID shares it). An empty table gives an empty one.
+    So are rows with a null ID, which get the ``component_id`` of their group
+    (null if no row of it has an ID). Different texts that share an ID are judged
+    apart. An empty table gives an empty one.
     """
     prints = stored(fingerprints(docs, id_col, text_col, width), "fingerprints")
-    distinct = prints.groupBy("fp").agg(F.min("doc_id").alias("doc_id"))
-    reached = _linked(distinct.where(F.col("doc_id").isNotNull()), budget)
-    groups = (distinct.join(reached, distinct["doc_id"] == reached["node"], "left")
-              .select("fp", F.coalesce("component", "doc_id").alias("component_id")))
-    return prints.join(groups, "fp").select(
+    groups = stored(_groups(prints, budget), "fingerprint_groups")
+    least = prints.groupBy("fp").agg(F.min("doc_id").alias("doc_id")).join(groups, "fp").groupBy("group").agg(
+        F.min("doc_id").alias("component_id"))
+    return prints.join(groups.join(least, "group"), "fp").select(
         "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
 
 
@@ -170,27 +174,18 @@ def keep_one_per_group(docs: DataFrame, width: int = SHINGLE_WORDS, budget: int
     by fingerprint alone, so different texts that share an ID are judged apart.
     Columns are those of ``docs``.
     """
-    # Rows are known by ID and text; the digest stands for the text, so that no text is stored or shuffled here.
-    number, digest = F.col("doc_id").cast("long"), F.unhex(F.md5(F.coalesce(F.col("text").cast("binary"), F.lit(b""))))
+    # Rows are known by a digest of ID and text, so the choice is made without the texts.
+    text, number = F.coalesce(F.col("text").cast("binary"), F.lit(b"")), F.col("doc_id").cast("long")
+    digest = F.unhex(F.md5(F.concat(F.coalesce(number.cast("string"), F.lit("none")).cast("binary"), F.lit(b" "), text)))
     prints = stored(_fingerprinted(docs.select(number.alias("doc_id"), digest.alias("digest"), F.col("text").cast("binary")),
                                    "doc_id long, digest binary", width), "fingerprints")
-    distinct = prints.groupBy("fp").agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "digest")).alias("least"))
-    reached = _linked(distinct.select("fp", F.col("fp").alias("doc_id")), budget)
-    stays = (distinct.join(reached, distinct["fp"] == reached["node"], "left")
-             .groupBy(F.coalesce("component", "fp")).agg(F.min("least").alias("least"))
-             .select(F.col("least.doc_id").alias("kept_id"), F.col("least.digest").alias("kept_digest")))
-    rows = prints.groupBy("doc_id", "digest").agg(F.count("*").alias("rows"))
-    same = rows["doc_id"].eqNullSafe(stays["kept_id"]) & (rows["digest"] == stays["kept_digest"])
-    # Written first, so that Spark knows its size and need not shuffle the texts if it is small.
-    surplus = stored(rows.join(stays, same, "left").where(F.col("kept_digest").isNull() | (F.col("rows") > 1))
-                     .select(F.col("doc_id").alias("known_id"), F.col("digest").alias("known_digest"),
-                             F.col("kept_digest").isNotNull().alias("repeated")), "near_copies")
-    found = number.eqNullSafe(surplus["known_id"]) & (digest == surplus["known_digest"])
-    single, repeated = docs.join(surplus, found, "left_anti"), surplus.where("repeated")
-    if repeated.isEmpty():
-        return single
-    return single.unionByName(docs.join(repeated, found, "left_semi").withColumn("_text_digest", digest)
-                              .dropDuplicates(["doc_id", "_text_digest"]).drop("_text_digest"))
+    least = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "digest"))
+    stays = (prints.groupBy("fp").agg(least.alias("least")).join(_groups(prints, budget), "fp")
+             .groupBy("group").agg(F.min("least").alias("least"))
+             .select(F.col("least.digest").alias("digest")))
+    # Equal rows meet before the choice is looked up by the same key: a text moves once, at every size.
+    rows = docs.select(digest.alias("digest"), F.struct(*docs.columns).alias("row"))
+    return rows.groupBy("digest").agg(F.first("row").alias("row")).join(stays, "digest", "left_semi").select("row.*")
 
 
 def document_near_copies(spark: SparkSession, root: str) -> DataFrame:

@@ -61,6 +61,21 @@ def test_groups_match_pairwise_comparison(spark, monkeypatch, subtree_rows):
     assert len(set(groups.values())) < len(groups)
 
 
+def test_links_run_through_rows_without_an_id(spark):
+    pick = random.Random(5)
+    text = [f"word{pick.randrange(300)}" for _ in range(400)]
+    chain = [" ".join(text)]
+    while (plain_fingerprint(chain[0]) ^ plain_fingerprint(chain[-1])).bit_count() <= 3:
+        text[pick.randrange(400)] = "changed"
+        chain.append(" ".join(text))
+    middle = next(t for t in reversed(chain) if all((plain_fingerprint(t) ^ plain_fingerprint(e)).bit_count() <= 3 for e in (chain[0], chain[-1])))
+    rows = [(7, chain[-1], "x"), (None, middle, "x"), (9, chain[0], "x"), (7, "another text under the same id", "x"), (None, "alone", "x")]
+    got = near_copies.near_copy_groups(spark.createDataFrame(rows, DOCS)).collect()
+    print_of = {f"{plain_fingerprint(t):016x}": (i, t) for i, t, _ in rows}
+    assert {print_of[r["fingerprint"]][1]: r["component_id"] for r in got} == {
+        chain[-1]: 7, middle: 7, chain[0]: 7, "another text under the same id": 7, "alone": None}
+
+
 def test_one_document_of_each_group_stays(spark):
     docs = spark.createDataFrame([(3, "a b c d", "x", 1), (1, "A b c d", "y", 2), (2, "quite another text here", "x", 3)],
                                  "doc_id long, text string, fp string, component_id int")
