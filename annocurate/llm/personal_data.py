@@ -8,7 +8,8 @@ generated code, without a shuffle.
 
 A text is split at the matches of a pattern, so positions follow from the
 lengths of the parts. The patterns never try a run of characters again from its
-middle, so their time grows with the text, whatever it holds.
+middle, and lengths are summed in blocks, so the time grows with the text, whatever
+it holds.
 """
 
 from __future__ import annotations
@@ -23,7 +24,9 @@ from pyspark.sql import functions as F
 CONTEXT = 40
 # The score from which an uncertain span counts, and what one kind of word adds or takes.
 ENOUGH, NUDGE = 0.5, 0.3
-SPANS = "array<struct<kind:string,start:int,end:int,score:double>>"
+SPANS = "array<struct<kind:string,start:int,end:int,score:double,first_byte:int,past_byte:int>>"
+# Numbers summed at once; an array that grows inside an aggregation is copied at each step.
+BLOCK = 256
 ALPHANUMERIC = "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
@@ -101,6 +104,21 @@ KINDS = (
 BASE_KINDS = tuple(k.name for k in KINDS if k.certain)
 
 
+def _before(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """For each number of an array, all earlier ones combined; 0 for the first."""
+    def within(block: Column, first: Column) -> Column:
+        start = F.struct(first.alias("now"), F.array().cast("array<int>").alias("seen"))
+        return F.aggregate(block, start, lambda s, v: F.struct(
+            combine(s["now"], v).alias("now"), F.array_append(s["seen"], s["now"]).alias("seen")), lambda s: s["seen"])
+
+    def joined(blocks: Column) -> Column:
+        totals = F.transform(blocks, lambda b: F.aggregate(b, F.lit(0), combine))
+        return F.flatten(F.zip_with(blocks, within(totals, F.lit(0)), within))
+
+    starts = F.sequence(F.lit(1), F.greatest(F.size(values), F.lit(1)), F.lit(BLOCK))
+    return _let(F.transform(starts, lambda i: F.slice(values, i, BLOCK)), joined)
+
+
 def spans_of(text: Column, kind: Kind) -> Column:
     """The confirmed spans of one kind, by start; positions count code points."""
     def judged(gaps: Column) -> Callable[[Column, Column], Column]:
@@ -109,29 +127,32 @@ def spans_of(text: Column, kind: Kind) -> Column:
             near = F.lower(F.concat_ws(" ", F.right(before, F.lit(CONTEXT)), F.left(after, F.lit(CONTEXT))))
             score = (F.lit(kind.score) + F.when(F.rlike(near, F.lit(kind.support)), NUDGE).otherwise(0.0)
                      - F.when(F.rlike(near, F.lit(kind.doubt)), NUDGE).otherwise(0.0))
-            return F.struct(F.length(before).alias("gap"), F.length(found).alias("size"),
-                            kind.valid(found).alias("valid"), score.alias("score"))
+            counts = kind.valid(found) if kind.certain else kind.valid(found) & (score >= ENOUGH)
+            return F.struct(F.length(before).alias("gap"), F.length(found).alias("size"), F.octet_length(before).alias("gap_bytes"),
+                            F.octet_length(found).alias("bytes"), counts.alias("counts"), score.alias("score"))
         return judge
 
-    def walked(state: Column, part: Column) -> Column:
-        start = state["at"] + part["gap"]
-        end = start + part["size"]
-        span = F.struct(F.lit(kind.name).alias("kind"), start.alias("start"), end.alias("end"), part["score"].alias("score"))
-        counts = part["valid"] if kind.certain else part["valid"] & (part["score"] >= ENOUGH)
-        return F.struct(end.alias("at"), F.when(counts, F.array_append(state["spans"], span)).otherwise(state["spans"]).alias("spans"))
+    def placed(parts: Column) -> Column:
+        ends = _before(F.transform(parts, lambda p: p["gap"] + p["size"]), lambda a, b: a + b)
+        byte_ends = _before(F.transform(parts, lambda p: p["gap_bytes"] + p["bytes"]), lambda a, b: a + b)
+        spans = F.transform(F.arrays_zip(parts.alias("part"), ends.alias("at"), byte_ends.alias("byte")), lambda z: F.struct(
+            z["part"]["counts"].alias("counts"), F.struct(
+                F.lit(kind.name).alias("kind"), (z["at"] + z["part"]["gap"]).alias("start"),
+                (z["at"] + z["part"]["gap"] + z["part"]["size"]).alias("end"), z["part"]["score"].alias("score"),
+                (z["byte"] + z["part"]["gap_bytes"]).alias("first_byte"),
+                (z["byte"] + z["part"]["gap_bytes"] + z["part"]["bytes"]).alias("past_byte")).alias("span")))
+        return F.transform(F.filter(spans, lambda s: s["counts"]), lambda s: s["span"])
 
-    none = F.array().cast(SPANS)
     matches = F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0))
     parts = _let(F.split(text, kind.pattern, -1), lambda gaps: F.transform(matches, judged(gaps)))
-    spans = F.aggregate(parts, F.struct(F.lit(0).alias("at"), none.alias("spans")), walked, lambda s: s["spans"])
-    return F.when(F.rlike(text, F.lit(kind.hint)), spans).otherwise(none)
+    return F.when(F.rlike(text, F.lit(kind.hint)), _let(parts, placed)).otherwise(F.array().cast(SPANS))
 
 
 def find_personal_data(docs: DataFrame, text_col: str = "text", kinds: Sequence[Kind] = KINDS) -> DataFrame:
     """Add a column with the spans of each kind, named after it.
 
-    A span has ``kind``, ``start``, ``end`` (exclusive; both in code points) and
-    ``score``. Spans of one kind never overlap; those of different kinds may. A
+    A span has ``kind``, ``start``, ``end`` (exclusive; both in code points),
+    ``score``, and its place in the UTF-8 text (``first_byte``, ``past_byte``). Spans of one kind never overlap; those of different kinds may. A
     null or empty text has none. Rows keep their order and number; columns of
     ``docs`` with the name of a kind are replaced.
     """
@@ -145,18 +166,20 @@ def _listed(spans: Column) -> Column:
 
 def masked(text: Column, spans: Column) -> Column:
     """The text with each stretch of spans replaced by the kind that starts it."""
-    def step(state: Column, span: Column) -> Column:
-        fresh = span["start"] >= state["at"]
-        kept = F.concat(F.substring(text, state["at"] + 1, span["start"] - state["at"]),
-                        F.lit("["), F.upper(span["kind"]), F.lit("]"))
-        return F.struct(F.greatest(state["at"], span["end"]).alias("at"),
-                        F.when(fresh, F.array_append(state["parts"], kept)).otherwise(state["parts"]).alias("parts"))
-
-    by_start = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"], s["end"], s["kind"])))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
-    whole = F.aggregate(by_start, start, step, lambda s: F.concat(
-        F.array_join(s["parts"], ""), F.substring(text, s["at"] + 1, F.length(text))))
-    return F.when(F.size(spans) > 0, whole).otherwise(text)
+    def cut(utf8: Column, first: Column, past: Column) -> Column:
+        return F.substring(utf8, first + 1, past - first).cast("string")
+
+    def piece(utf8: Column) -> Callable[[Column, Column], Column]:
+        return lambda span, at: F.when(span["first_byte"] >= at, F.concat(
+            cut(utf8, at, span["first_byte"]), F.lit("["), F.upper(span["kind"]), F.lit("]"))).otherwise("")
+
+    def whole(both: Column) -> Column:
+        ends = F.transform(both["spans"], lambda s: s["past_byte"])
+        pieces = F.zip_with(both["spans"], _before(ends, lambda a, b: F.greatest(a, b)), piece(both["utf8"]))
+        return F.concat(F.array_join(pieces, ""), cut(both["utf8"], F.array_max(ends), F.octet_length(both["utf8"])))
+
+    by_start = F.array_sort(F.transform(spans, lambda s: F.struct(s["first_byte"], s["past_byte"], s["kind"])))
+    return F.when(F.size(spans) > 0, _let(F.struct(by_start.alias("spans"), text.cast("binary").alias("utf8")), whole)).otherwise(text)
 
 
 def mask_personal_data(docs: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import time
 
 from annocurate.llm import personal_data
 
@@ -61,3 +62,21 @@ def test_masking_keeps_the_rest(spark):
     assert got.columns == docs.columns
     assert {tuple(r) for r in got.collect()} == {
         (1, None, None, "a"), (2, "é mail [EMAIL], twice [EMAIL].", 30, "b"), (3, "clean", 5, "c"), (4, "+[CARD]", 7, "d")}
+
+
+def test_many_spans_in_one_text(spark):
+    # Addresses made up for the test; four times as many may not take sixteen times as long.
+    def text(n: int) -> str:
+        return " ".join(f"é10.{i >> 16}.{i >> 8 & 255}.{i & 255}" for i in range(n))
+
+    def run(n: int) -> float:
+        start = time.perf_counter()
+        docs = spark.createDataFrame([(1, text(n), 0)], "doc_id long, text string, n_chars long")
+        assert personal_data.mask_personal_data(docs).first()["text"] == " ".join(["é[IP]"] * n)
+        found = personal_data.find_personal_data(docs).first()["ip"]
+        assert [text(n)[s["start"]:s["end"]] for s in (found[0], found[-1])] == ["10.0.0.0", f"10.0.{n - 1 >> 8}.{n - 1 & 255}"]
+        assert len(found) == n
+        return time.perf_counter() - start
+
+    run(100)
+    assert run(40_000) < 8 * run(10_000) + 5
