@@ -156,5 +156,12 @@ SITE_RULES = (site_rule(ALLOW, "org", "/"), site_rule(BLOCK, "example.org", "/es
 
 
 def page_url_verdicts(spark: SparkSession, root: str) -> DataFrame:
-    """Which pages does their URL let in, and by which rule?"""
-    return judge_urls(spark.read.parquet(f"{root}/pages.parquet"), (*SITE_RULES, *GENERAL_RULES))
+    """Which pages does their URL let in, and by which rule?
+
+    ``rule`` names the site rule that decides. Where none fits, it is null and
+    ``general_rule`` names the general rule that blocks the page, if one does.
+    """
+    judged = judge_urls(spark.read.parquet(f"{root}/pages.parquet"), (*SITE_RULES, *GENERAL_RULES))
+    of_site = F.col("rule").isin([r.name for r in SITE_RULES])
+    return judged.select("page_id", "host", "path", F.when(of_site, F.col("rule")).alias("rule"), "verdict",
+                         F.when(~of_site, F.col("rule")).alias("general_rule"))
