@@ -5,14 +5,19 @@ cell of fixed width it falls in; a table joins several functions into a bucket.
 A query visits its own bucket and then the buckets beside it, those first that
 its neighbours are likeliest to have fallen into. What the tables return is
 merged and ranked by exact distance.
+
+How many buckets that takes depends on the vectors: a few for clustered ones, most
+of them for random directions, where nothing is really near. A bounded sample of
+the queries is therefore compared with all vectors first, and as many buckets are
+visited as would have found its neighbours.
 """
 
 from __future__ import annotations
 
 import heapq
 import math
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -20,26 +25,36 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from annocurate.llm.storage import stored
+
 # Indexed vectors and queries that meet in one task.
 INDEX_ROWS = 16_384
-QUERY_ROWS = 2_048
+QUERY_ROWS = 8_192
+# Queries compared with all vectors to choose the number of probes, the share of their
+# neighbours that must be found, and the most probes looked at.
+SAMPLED_QUERIES = 64
+FOUND_SHARE = 0.95
+MOST_PROBES = 4_096
 
 
 @dataclass(frozen=True)
 class Hashing:
-    """Settings of the hash tables. ``width`` is relative to the longest vector.
+    """Settings of the hash tables.
 
-    The defaults find over nine tenths of the true neighbours even among random
-    directions in 64 dimensions, where nothing is really near; clustered
-    vectors need fewer probes.
+    ``width`` is relative to the longest vector. Without ``functions`` their number
+    grows with the logarithm of the rows, so that buckets keep their size; without
+    ``probes`` a sample of the queries tells how many the data take.
     """
 
-    tables: int = 4
-    functions: int = 8
+    tables: int = 2
+    functions: int | None = None
     width: float = 2.5
-    probes: int = 200
+    probes: int | None = None
     seed: int = 7
 
+    def fitting(self, rows: int) -> Hashing:
+        return replace(self, functions=self.functions or max(1, math.ceil(math.log(max(rows, 1) / 2048, 2.5))))
+
 
 def probe_order(functions: int, probes: int) -> list[list[int]]:
     """Sets of steps to neighbouring cells, likeliest to succeed first.
@@ -65,72 +80,138 @@ def probe_order(functions: int, probes: int) -> list[list[int]]:
     return found
 
 
-def candidates(index: np.ndarray, queries: np.ndarray, hashing: Hashing, least: int) -> Iterator[np.ndarray]:
-    """For each query in turn, the rows of ``index`` that its buckets hold.
+def _lengthened(vectors: np.ndarray, longest: float) -> np.ndarray:
+    """The vectors with a further component that makes them all equally long, so
+    that the largest inner product is the smallest distance."""
+    scaled = vectors / longest
+    return np.c_[scaled, np.sqrt(np.maximum(0, 1 - (scaled ** 2).sum(axis=1)))]
 
-    Vectors are scaled to the longest one and given a further component that
-    makes them all equally long, so the largest inner product is the smallest
-    distance. A query whose buckets hold fewer than ``least`` rows gets all.
-    """
-    norms = np.linalg.norm(index, axis=1)
-    longest = norms.max()
-    points = np.c_[index / longest, np.sqrt(np.maximum(0, 1 - (norms / longest) ** 2))]
+
+def _functions(size: int, hashing: Hashing) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Directions, shifts and the mixer that joins cells into a bucket, table by table."""
+    random = np.random.default_rng([hashing.seed, size])
+    for _ in range(hashing.tables):
+        yield (random.normal(size=(size + 1, hashing.functions)), random.uniform(0, 1, hashing.functions),
+               random.integers(1, 1 << 62, hashing.functions))
+
+
+def own_buckets(vectors: np.ndarray, longest: float, hashing: Hashing) -> np.ndarray:
+    """The bucket of each vector, a column for each table."""
+    points = _lengthened(vectors, longest)
+    return np.stack([np.floor(points @ lines / hashing.width + shift).astype(np.int64) @ mixer
+                     for lines, shift, mixer in _functions(vectors.shape[1], hashing)], axis=1)
+
+
+def probed_buckets(queries: np.ndarray, hashing: Hashing) -> np.ndarray:
+    """The buckets that each query visits, as queries by tables by probes."""
     asked = np.c_[queries / np.linalg.norm(queries, axis=1, keepdims=True), np.zeros(len(queries))]
-    random = np.random.default_rng(hashing.seed)
     k, order = hashing.functions, probe_order(hashing.functions, hashing.probes)
     tables = []
-    for _ in range(hashing.tables):
-        lines, shift = random.normal(size=(points.shape[1], k)), random.uniform(0, 1, k)
-        mixer = random.integers(1, 1 << 62, k)
-        codes = np.floor(points @ lines / hashing.width + shift).astype(np.int64) @ mixer
-        by_code = np.argsort(codes, kind="stable")
+    for lines, shift, mixer in _functions(queries.shape[1], hashing):
         place = asked @ lines / hashing.width + shift
         cell = np.floor(place).astype(np.int64)
         borders = np.argsort(np.c_[place - cell, cell + 1 - place], axis=1)
         steps = np.where(borders < k, -1, 1) * mixer[borders % k]
-        probes = np.stack([cell @ mixer + steps[:, s].sum(axis=1) for s in order], axis=1)
-        buckets = codes[by_code]
-        tables.append((by_code, np.searchsorted(buckets, probes), np.searchsorted(buckets, probes, "right")))
-    for q in range(len(queries)):
-        seen = np.zeros(len(index), bool)
-        for by_code, starts, ends in tables:
-            for b in np.flatnonzero(ends[q] > starts[q]):
-                seen[by_code[starts[q, b]:ends[q, b]]] = True
-        found = np.flatnonzero(seen)
-        yield found if len(found) >= least else np.arange(len(index))
+        tables.append(np.stack([cell @ mixer + steps[:, s].sum(axis=1) for s in order], axis=1))
+    return np.stack(tables, axis=1)
+
+
+def _smallest_of_equal(ids: np.ndarray, vectors: np.ndarray, count: int) -> np.ndarray:
+    """Rows without repeats of an ID and vector, and at most ``count`` of each
+    vector, those with the smallest IDs: ties leave no room for more."""
+    _, same = np.unique(vectors, axis=0, return_inverse=True)
+    order = np.lexsort((ids, same))
+    i, v = ids[order], same[order]
+    order = order[np.r_[True, (i[1:] != i[:-1]) | (v[1:] != v[:-1])]]
+    v = same[order]
+    place = np.arange(len(v)) - np.searchsorted(v, v)
+    return order[place < count]
+
+
+def best_rows(ids: np.ndarray, vectors: np.ndarray, name: int, query: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ``count`` best rows for one query, without its own ID, and their scores."""
+    found = np.flatnonzero(ids != name)
+    if len(found) > count:  # one fast product first, with room for its rounding
+        rough = (vectors @ query)[found]
+        slack = 1e-12 * np.linalg.norm(query) * np.linalg.norm(vectors, axis=1).max()
+        found = found[rough >= np.partition(rough, -count)[-count] - slack]
+    score = (vectors[found] * query).sum(axis=1)
+    best = np.lexsort((ids[found], -score))[:count]
+    return found[best], score[best]
 
 
-def _search_block(count: int, hashing: Hashing):
-    """The ``count`` nearest of one block of the index for one block of queries."""
+def _matrix(rows: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """IDs and vectors, all of one length, in double precision."""
+    vectors = rows["vector"]
+    flat = (vectors.combine_chunks() if isinstance(vectors, pa.ChunkedArray) else vectors).flatten()
+    return rows["vec_id"].to_numpy(), flat.to_numpy(zero_copy_only=False).astype(np.float64).reshape(rows.num_rows, -1)
+
+
+def _one_size(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    sizes = batch["size"].to_numpy()
+    for size in np.unique(sizes):
+        yield batch.filter(pa.array(sizes == size))
+
+
+def _search_bucket(count: int):
+    """The ``count`` nearest in one block of a bucket for one block of queries."""
 
     def search(index: pa.Table, queries: pa.Table) -> pa.Table:
-        out_query, out_vec, out_score = [np.empty(0, np.int64)], [np.empty(0, np.int64)], [np.empty(0)]
+        out = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
         if index.num_rows and queries.num_rows:
             ids, vectors = _matrix(index)
-            names, asked = _matrix(queries)
-            light = vectors.astype(np.float32)
-            slack = 1e-5 * np.linalg.norm(vectors, axis=1).max()
-            for name, query, found in zip(names, asked, candidates(vectors, asked, hashing, count + 1)):
-                found = found[ids[found] != name]
-                if len(found) > count:  # single precision first, with room for its error
-                    rough = light[found] @ query.astype(np.float32)
-                    bar = np.partition(rough, -count)[-count]
-                    found = found[rough >= bar - slack * np.linalg.norm(query)]
-                score = (vectors[found] * query).sum(axis=1)
-                best = np.lexsort((ids[found], -score))[:count]
-                out_query.append(np.full(len(best), name))
-                out_vec.append(ids[found][best])
-                out_score.append(score[best])
-        return pa.table({"query_id": np.concatenate(out_query), "vec_id": np.concatenate(out_vec),
-                         "score": np.concatenate(out_score)})
+            kept = _smallest_of_equal(ids, vectors, count + 1)
+            ids, vectors = ids[kept], vectors[kept]
+            for name, query in zip(*_matrix(queries)):
+                rows, score = best_rows(ids, vectors, name, query, count)
+                out.append((np.full(len(rows), name), ids[rows], score))
+        return pa.table(dict(zip(("query_id", "vec_id", "score"), map(np.concatenate, zip(*out)))))
 
     return search
 
 
-def _matrix(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    vectors = rows["vector"].combine_chunks()
-    flat = vectors.flatten().to_numpy(zero_copy_only=False)
-    return rows["vec_id"].to_numpy(), flat.reshape(rows.num_rows, -1)
+def _placed(rows: DataFrame, buckets: Callable[[np.ndarray], np.ndarray], most_equal: int | None = None) -> DataFrame:
+    """Each vector once for every bucket that ``buckets`` gives it (vectors by
+    tables by buckets); of equal vectors at hand, ``most_equal`` at most."""
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (part for b in batches for part in _one_size(b)):
+            if most_equal:
+                batch = batch.take(pa.array(_smallest_of_equal(*_matrix(batch), most_equal)))
+            found = buckets(_matrix(batch)[1])
+            for table, probe in np.ndindex(found.shape[1:]):
+                yield pa.RecordBatch.from_arrays(
+                    [batch["size"], pa.array(np.full(batch.num_rows, table, np.int32)), pa.array(found[:, table, probe]),
+                     batch["vec_id"], batch["vector"]], ["size", "hash_table", "bucket", "vec_id", "vector"])
+
+    kind = dict(rows.dtypes)["vector"]
+    return rows.select("size", "vec_id", "vector").mapInArrow(
+        place, f"size int, hash_table int, bucket long, vec_id long, vector {kind}")
+
+
+def _probes_needed(usable: DataFrame, longest: float, count: int, hashing: Hashing) -> int:
+    """Buckets a table to visit so that a sample of the queries finds its neighbours."""
+    sample = usable.where("asks").orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLED_QUERIES).select("vec_id", "vector").collect()
+    asked = [(r["vec_id"], np.array(r["vector"], np.float64)) for r in sample]
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (part for b in batches for part in _one_size(b)):
+            ids, vectors = _matrix(batch)
+            for at, (name, query) in enumerate(asked):
+                if len(query) == vectors.shape[1]:
+                    rows, score = best_rows(ids, vectors, name, query, count)
+                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(rows), at)), pa.array(score), batch["vector"].take(pa.array(rows))],
+                                                     ["at", "score", "vector"])
+
+    kind = dict(usable.dtypes)["vector"]
+    near = usable.select("size", "vec_id", "vector").mapInArrow(compare, f"at long, score double, vector {kind}")
+    place = F.row_number().over(Window.partitionBy("at").orderBy(F.desc("score")))
+    needed = []
+    for row in near.withColumn("place", place).where(F.col("place") <= count).collect():
+        query, found = asked[row["at"]][1][None], np.array(row["vector"], np.float64)[None]
+        hits = probed_buckets(query, hashing)[0] == own_buckets(found, longest, hashing)[0][:, None]
+        needed.append(min((int(h.argmax()) for h in hits if h.any()), default=MOST_PROBES))
+    return int(np.quantile(needed, FOUND_SHARE, method="higher")) + 1 if needed else 1
 
 
 def nearest(vectors: DataFrame, is_query: Column, count: int = 20, hashing: Hashing = Hashing(),
@@ -140,34 +221,47 @@ def nearest(vectors: DataFrame, is_query: Column, count: int = 20, hashing: Hash
     Returns ``(query_id, rank, vec_id, score)``; ties go to the smaller ID, and
     a query never finds its own ID. Vectors are compared with those of the same
     length. Rows whose ID is null, and vectors that are null, empty, zero or
-    hold null or non-finite components, take no part. Index and queries meet
-    in blocks of bounded size, dealt by hash, so repeated vectors crowd no
-    task, and each block passes on ``count`` rows a query.
+    hold null or non-finite components, take no part. Rows equal in ID and vector
+    count once; an ID with several vectors is as near as the nearest of them.
+
+    Index and queries meet by table and bucket. A crowded bucket is split into
+    blocks, and equal vectors are thinned to those that ties can return.
     """
     vector = F.col("vector")
     finite = F.forall(vector, lambda x: x.isNotNull() & (F.abs(x) < float("inf")) & ~F.isnan(x))
-    usable = (vectors.select(F.col(id_col).cast("long").alias("vec_id"),
-                             F.col(vector_col).cast("array<double>").alias("vector"), is_query.alias("asks"))
-              .where(F.col("vec_id").isNotNull() & F.coalesce(finite, F.lit(False)) & F.exists(vector, lambda x: x != 0))
-              .withColumn("size", F.size("vector")))
-    rows, asked = usable.agg(F.count("*"), F.count_if("asks")).first()
-    index_blocks, query_blocks = (max(1, math.ceil(n / most)) for n, most in ((rows, INDEX_ROWS), (asked, QUERY_ROWS)))
-
-    def block(blocks: int) -> Column:
-        return F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int")
-
-    def every(blocks: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
-
-    cell = ["size", "index_block", "query_block"]
-    index = usable.select("vec_id", "vector", "size", block(index_blocks).alias("index_block"),
-                          every(query_blocks).alias("query_block"))
-    queries = usable.where("asks").select("vec_id", "vector", "size", every(index_blocks).alias("index_block"),
-                                          block(query_blocks).alias("query_block"))
-    found = (index.groupBy(*cell).cogroup(queries.groupBy(*cell))
-             .applyInArrow(_search_block(count, hashing), "query_id long, vec_id long, score double"))
+    kind = "array<float>" if dict(vectors.dtypes)[vector_col] == "array<float>" else "array<double>"
+    usable = stored(vectors.select(F.col(id_col).cast("long").alias("vec_id"), F.col(vector_col).cast(kind).alias("vector"),
+                                   F.coalesce(is_query, F.lit(False)).alias("asks"))
+                    .where(F.col("vec_id").isNotNull() & F.coalesce(finite, F.lit(False)) & F.exists(vector, lambda x: x != 0))
+                    .withColumn("size", F.size("vector")), "vectors")
+    norm = F.sqrt(F.aggregate(vector, F.lit(0.0), lambda total, x: total + x.cast("double") * x.cast("double")))
+    rows, longest = usable.agg(F.count("*"), F.max(norm)).first()
+    hashing, longest = hashing.fitting(rows), longest or 1.0
+    if hashing.probes is None:
+        most = min(MOST_PROBES, 3 ** hashing.functions)
+        hashing = replace(hashing, probes=_probes_needed(usable, longest, count, replace(hashing, probes=most)))
+
+    bucket = ["size", "hash_table", "bucket"]
+    index = _placed(usable, lambda v: own_buckets(v, longest, hashing)[:, :, None], count + 1)
+    queries = _placed(usable.where("asks"), lambda v: probed_buckets(v, hashing))
+    crowds = stored(index.groupBy(*bucket).agg(F.ceil(F.count("*") / INDEX_ROWS).cast("int").alias("blocks")), "buckets")
+    asked = stored(queries.groupBy(*bucket).agg(F.ceil(F.count("*") / QUERY_ROWS).cast("int").alias("query_blocks")), "probes")
+    split = crowds.join(asked, bucket)
+
+    def one(blocks: str) -> Column:
+        return F.pmod(F.xxhash64("vec_id"), F.col(blocks)).cast("int")
+
+    def every(blocks: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(blocks) - 1))
+
+    cell = [*bucket, "block", "query_block"]
+    held = index.join(split, bucket).withColumn("block", one("blocks")).withColumn("query_block", every("query_blocks"))
+    asking = queries.join(split, bucket).withColumn("query_block", one("query_blocks")).withColumn("block", every("blocks"))
+    found = (held.select(*cell, "vec_id", "vector").groupBy(*cell).cogroup(asking.select(*cell, "vec_id", "vector").groupBy(*cell))
+             .applyInArrow(_search_bucket(count), "query_id long, vec_id long, score double"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= count)
+    return (found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+            .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= count)
             .select("query_id", "rank", "vec_id", "score"))
 
 

@@ -47,6 +47,17 @@ def test_odd_vectors(spark):
     assert neighbours.nearest(spark.createDataFrame([], VECTORS), F.lit(True)).count() == 0
 
 
+def test_repeated_rows_count_once(spark):
+    draw = np.random.default_rng(8)
+    points = draw.normal(size=(60, 8))
+    rows = [(i, v.tolist(), "x") for i, v in enumerate(points)]
+    rows += rows[20:23] * 2 + rows[:9] + [(5, [9.0] * 8, "another vector of the same ID")]
+    got = sorted(neighbours.nearest(spark.createDataFrame(rows, VECTORS.replace("float", "double")), F.col("vec_id") == 20).collect())
+    score = {i: max(float(np.array(v) @ points[20]) for j, v, _ in rows if j == i) for i in range(60) if i != 20}
+    assert [r["vec_id"] for r in got] == sorted(score, key=lambda i: -score[i])[:20]
+    assert [r["rank"] for r in got] == list(range(1, 21))
+
+
 def test_probes_come_in_order_of_expected_score():
     order = neighbours.probe_order(4, 60)
     assert order[0] == [] and order[1] == [0] and len({tuple(s) for s in order}) == 60
