@@ -131,8 +131,10 @@ class Mix:
         self.files_per_shard = math.ceil(files / self.shards)
         self.sources = spark.createDataFrame([(i, s, totals[s], targets[s]) for i, s in enumerate(names)],
                                              "source_no int, source_name string, source_size long, target double")
-        # A mix names its sources one by one, so this table is always small.
-        self.sources = F.broadcast(self.sources)
+        # Targets are set source by source; a list as long as one of web domains is joined like any table.
+        few = len(names) * BLOCKS <= BROADCAST_BLOCKS
+        if few:
+            self.sources = F.broadcast(self.sources)
         drawn = stored(
             self.sizes.groupBy("source", "block").agg(F.sum("size").alias("block_size"))
             .join(self.sources, F.col("source").eqNullSafe(F.col("source_name")))
@@ -145,9 +147,9 @@ class Mix:
         ends = spark.createDataFrame([(i, np.cumsum(q).tolist()) for i, q in enumerate(dealt)],
                                      "source_no int, ends array<long>")
         shard = F.size(F.filter("ends", lambda e: e <= F.col("place")))
-        self.blocks = (drawn.join(F.broadcast(ends), "source_no").groupBy("source_no", "block")
+        self.blocks = (drawn.join(F.broadcast(ends) if few else ends, "source_no").groupBy("source_no", "block")
                        .agg(F.collect_list(shard).alias("shards")))
-        if len(names) * BLOCKS <= BROADCAST_BLOCKS:
+        if few:
             self.blocks = F.broadcast(self.blocks)
 
     def _block(self):
