@@ -16,10 +16,10 @@ from collections.abc import Iterator, Sequence
 from hashlib import sha256
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from annocurate.llm.storage import stored
+from annocurate.llm.storage import send_texts_in_small_batches, stored
 
 FANOUT = 8
 # Levels folded in one task, so a block has 4,096 nodes.
@@ -28,17 +28,16 @@ NODES = "tree string, place long, nodes long, digest string"
 # The digests left and right of a node among its parent's children, from its parent up.
 PATH = "array<struct<left:string,right:string>>"
 TOP = "all"
-CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
-def row_digest(values: Sequence[Column]) -> Column:
+def row_digest(*values: bytes | None) -> str:
     """SHA-256 over the values in turn, each with its length in bytes before it; a
     null is ``-``. So no two different rows read alike."""
-    def framed(value: Column) -> Column:
-        text = value.cast("string")
-        return F.coalesce(F.concat(F.octet_length(text).cast("string"), F.lit(":"), text), F.lit("-"))
-
-    return F.sha2(F.concat(*map(framed, values)), 256)
+    state = sha256()
+    for value in values:
+        state.update(b"-" if value is None else b"%d:" % len(value))
+        state.update(value or b"")
+    return state.hexdigest()
 
 
 class Subtree:
@@ -182,7 +181,8 @@ def proofs(leaves: DataFrame, levels: int = LEVELS) -> DataFrame:
     """
     # A letter before each name keeps null apart from every name, and first.
     named = leaves.withColumn("tree", F.coalesce(F.concat(F.lit("="), "tree"), F.lit("")))
-    rounds = _rounds(_placed(named, ["doc_id", "digest"]), levels)
+    # Stored before the sort, which looks at its rows twice.
+    rounds = _rounds(_placed(stored(named, "leaves"), ["doc_id", "digest"]), levels)
     subroots = rounds[-1].select("tree", F.col("digest").alias("subroot"))
     tops = _rounds(_placed(subroots.select(F.lit(TOP).alias("tree"), F.col("tree").alias("name"), F.col("subroot").alias("digest")), ["name"]), levels)
     root = tops[-1].select(F.col("digest").alias("root"))
@@ -204,8 +204,17 @@ def document_manifest(spark: SparkSession, root: str) -> DataFrame:
     small letters; the others as they are.
     """
     docs = spark.read.parquet(f"{root}/documents.parquet")
-    fields = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
-    changed = F.when(F.crc32(F.col("doc_id").cast("string")) % 3 == 0, F.translate("text", CAPITALS, SMALL)).otherwise(F.col("text"))
-    leaves = docs.select(F.col("lang").alias("tree"), F.col("doc_id").cast("long").alias("doc_id"),
-                         row_digest([*fields, F.col("text")]).alias("digest"), row_digest([*fields, changed]).alias("current"))
-    return proofs(leaves).withColumnRenamed("tree", "lang")
+    fields = [F.col(c).cast("string").cast("binary").alias(c) for c in ("doc_id", "source", "lang", "n_chars", "text")]
+    changed = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 0, F.lit(False))
+
+    def leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = list(zip(*(column.to_pylist() for column in batch.columns[3:])))
+            recorded = [row_digest(*row) for row in rows]
+            current = [row_digest(*row[:-1], row[-1] and row[-1].lower()) if low else leaf for row, low, leaf in zip(rows, batch["small"].to_pylist(), recorded)]
+            yield pa.RecordBatch.from_arrays([batch["tree"], batch["number"], pa.array(recorded), pa.array(current)],
+                                             ["tree", "doc_id", "digest", "current"])
+
+    send_texts_in_small_batches(spark)
+    found = docs.select(F.col("doc_id").cast("long").alias("number"), F.col("lang").alias("tree"), changed.alias("small"), *fields)
+    return proofs(found.mapInArrow(leaves, "tree string, doc_id long, digest string, current string")).withColumnRenamed("tree", "lang")
