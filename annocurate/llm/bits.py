@@ -13,6 +13,15 @@ from pyspark.sql import functions as F
 
 # 16 MB, put together from parts that one task each packs.
 BITS, PART_BITS = 1 << 27, 1 << 18
+# Odd factor that joins a row of hashes into one.
+TURN = np.uint64(0x9E3779B97F4A7C15)
+
+
+def mixed(values: np.ndarray) -> np.ndarray:
+    """Hashes of 64-bit values."""
+    values = (values ^ values >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
+    values = (values ^ values >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
+    return values ^ values >> np.uint64(32)
 
 
 def bit_table(hashes: DataFrame) -> np.ndarray:

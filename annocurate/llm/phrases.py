@@ -6,13 +6,14 @@ When a task holds too many phrases, whole subtrees leave it, the largest first,
 sorted runs; Spark's shuffle merges the runs of all tasks by phrase.
 
 A phrase is no more frequent than any part of it. So words are counted first, then
-pairs of frequent words, then longer phrases of frequent pairs. What is frequent is
-told to the tasks by a bit table of fixed size: if ever it fills up, rare phrases are
-counted in vain, but none is missed.
+the hashes of pairs of frequent words, and the tries only take phrases all of whose
+pairs are frequent. What is frequent is told to the tasks by bit tables of fixed size:
+if ever they fill up, rare phrases are counted in vain, but none is missed.
 """
 
 from __future__ import annotations
 
+from array import array
 from collections import Counter
 from collections.abc import Callable, Iterator
 
@@ -22,11 +23,16 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from annocurate.llm.bits import BITS, bit_table
+from annocurate.llm.bits import BITS, TURN, bit_table, holds, mixed
 from annocurate.llm.storage import send_texts_in_small_batches, stored
 
 # Characters that end a piece of text, within which phrases lie.
 PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
+# A byte that no UTF-8 text holds takes their place.
+END = b"\xff"
+ENDS = bytes.maketrans(PIECE_ENDS, END * len(PIECE_ENDS))
+SPACED = bytes.maketrans(PIECE_ENDS, b" " * len(PIECE_ENDS))
+LOW = (1 << 32) - 1
 LONGEST = 4
 LEAST_COUNT = 30
 # A phrase goes if a longer one around it has this percentage of its occurrences.
@@ -39,57 +45,97 @@ COUNTS = "lang string, phrase string, count long"
 
 
 class BurstTrie:
-    """Counts of phrases, given as word numbers."""
+    """Counts of phrases, given as the number of the first word and those of the
+    rest, 32 bits each and the next one lowest. No word has number 0."""
 
     def __init__(self, burst: int = BURST) -> None:
-        self.burst, self.below, self.sizes = burst, {}, {}
+        self.burst, self.below, self.sizes = burst, {}, Counter()
 
-    def add(self, first: int, rest: tuple[int, ...], count: int = 1) -> int:
+    def add(self, first: int, rest: int, count: int = 1) -> int:
         """Count a phrase; returns how many phrases are new, 0 or 1."""
         held = self.below.get(first)
         if held is None:
             held = self.below[first] = {}
         if type(held) is BurstTrie:
-            new = held.add(rest[0], rest[1:], count) if rest else held.add(-1, (), count)
+            new = held.add(rest & LOW, rest >> 32, count)
         elif rest in held:
             held[rest] += count
             return 0
         else:
             held[rest], new = count, 1
-            if len(held) > self.burst and len(rest) > 1:
+            if len(held) > self.burst and rest >> 32:
                 self.below[first] = level = BurstTrie(self.burst)
                 for words, n in held.items():
-                    level.add(words[0] if words else -1, words[1:], n)
-        if new:
-            self.sizes[first] = self.sizes.get(first, 0) + 1
+                    level.add(words & LOW, words >> 32, n)
+        self.sizes[first] += new
         return new
 
-    def items(self, first: int) -> Iterator[tuple[tuple[int, ...], int]]:
+    def items(self, first: int) -> Iterator[tuple[list[int], int]]:
         """The phrases that begin with a word, with their counts."""
         held = self.below[first]
         if type(held) is BurstTrie:
             for word in held.below:
                 for words, count in held.items(word):
-                    yield ((first, *words) if word >= 0 else (first,)), count
+                    yield ([first, *words] if word else [first]), count
         else:
             for rest, count in held.items():
-                yield (first, *rest), count
+                words = [first]
+                while rest:
+                    words.append(rest & LOW)
+                    rest >>= 32
+                yield words, count
 
     def largest(self, most: int) -> list[int]:
         """First words of the largest subtrees, which hold ``most`` phrases or just more."""
-        words = sorted(self.sizes, key=self.sizes.get, reverse=True)
-        held = np.cumsum([self.sizes[w] for w in words])
-        return words[:int(np.searchsorted(held, most)) + 1]
+        words, held = zip(*self.sizes.most_common())
+        return list(words[:int(np.searchsorted(np.cumsum(held), most)) + 1])
 
     def drop(self, first: int) -> int:
         del self.below[first]
         return self.sizes.pop(first)
 
 
-def pieces(text: bytes | None) -> Iterator[list[bytes]]:
-    """The words of each piece of a text, with A-Z as a-z."""
-    ends = bytes.maketrans(PIECE_ENDS, b"\n" * len(PIECE_ENDS))
-    return filter(None, (piece.split() for piece in (text or b"").lower().translate(ends).split(b"\n")))
+class Numbers(dict):
+    """Word numbers of one language within a task; 0 for rare words and piece ends."""
+
+    def __init__(self, lang: str, words: Words) -> None:
+        super().__init__({END: 0})
+        self.lang, self.words = lang, words
+
+    def __missing__(self, word: bytes) -> int:
+        self[word] = number = self.words.number(self.lang, word)
+        return number
+
+
+class Words:
+    """The frequent words that a task has met, numbered from 1."""
+
+    def __init__(self, frequent: np.ndarray) -> None:
+        self.frequent, self.names, self.hashes, self.numbers = frequent, [("", b"")], array("Q", [0]), {}
+
+    def number(self, lang: str, word: bytes) -> int:
+        found = _hash(lang, word)
+        place = found & (BITS - 1)
+        if not self.frequent[place >> 3] & 128 >> (place & 7):
+            return 0
+        self.names.append((lang, word))
+        self.hashes.append(found)
+        return len(self.names) - 1
+
+    def known(self) -> int:
+        return sum(map(len, self.numbers.values()))
+
+    def read(self, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        """The texts as word numbers, and the hash of each word and the next one, 0
+        where one of them is rare or a piece ends."""
+        ids: list[int] = []
+        for lang, text in zip(*(c.to_pylist() for c in batch.columns)):
+            number_of = self.numbers.get(lang) or self.numbers.setdefault(lang, Numbers(lang, self))
+            ids += map(number_of.__getitem__, (text or b"").lower().translate(ENDS).replace(END, b" " + END + b" ").split())
+            ids.append(0)
+        ids = np.array([*ids, 0], np.int64)
+        hashes = np.array(self.hashes, np.uint64)[ids]
+        return ids, np.where((ids[:-1] > 0) & (ids[1:] > 0), mixed(hashes[:-1] * TURN + hashes[1:]) | np.uint64(1), np.uint64(0))
 
 
 def _hash(lang: str, phrase: bytes) -> int:
@@ -124,7 +170,7 @@ def count_words(texts: DataFrame, room: int = ROOM) -> DataFrame:
         counts: dict[str, Counter] = {}
         for batch in batches:
             for lang, text in zip(*(c.to_pylist() for c in batch.columns)):
-                counts.setdefault(lang, Counter()).update(word for piece in pieces(text) for word in piece)
+                counts.setdefault(lang, Counter()).update((text or b"").lower().translate(SPACED).split())
             if sum(map(len, counts.values())) > room:
                 for lang, words in counts.items():
                     yield from _rows(lang, sorted(words.items()))
@@ -135,47 +181,61 @@ def count_words(texts: DataFrame, room: int = ROOM) -> DataFrame:
     return _merged(texts.mapInArrow(runs, COUNTS))
 
 
-def count_phrases(texts: DataFrame, lengths: range, frequent: DataFrame, part: int, room: int = ROOM, burst: int = BURST) -> DataFrame:
-    """``(lang, phrase, count)`` of the phrases with so many words in which every
-    part of ``part`` words is ``frequent``, and perhaps of a few more."""
-    table = texts.sparkSession.sparkContext.broadcast(_table_of(frequent))
-    needs = [(length, length - part + 1) for length in lengths]
+def count_pairs(texts: DataFrame, frequent, room: int = ROOM) -> DataFrame:
+    """``(hash, count)`` of the pairs of frequent words; ``frequent`` is their bit table, broadcast."""
 
-    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits, numbers, names, trie, held = table.value, {}, [], BurstTrie(burst), 0
+    def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words, held, size = Words(frequent.value), [], 0
 
-        def known(lang: str, phrase: bytes) -> bool:
-            at = _hash(lang, phrase) & (BITS - 1)
-            return bool(bits[at >> 3] & 128 >> (at & 7))
+        def run() -> pa.RecordBatch:
+            pairs, number = np.unique(np.concatenate([np.empty(0, np.uint64), *held]), return_counts=True)
+            return pa.RecordBatch.from_arrays([pa.array(pairs.view(np.int64)), pa.array(number)], ["hash", "count"])
+
+        for batch in batches:
+            pairs = words.read(batch)[1]
+            held.append(pairs[pairs > 0])
+            size += len(held[-1])
+            if size > 4 * room:
+                yield run()
+                held, size = [], 0
+            if words.known() > room:
+                words = Words(frequent.value)
+        yield run()
+
+    return texts.mapInArrow(counts, "hash long, count long").groupBy("hash").agg(F.sum("count").alias("count"))
+
+
+def count_phrases(texts: DataFrame, frequent, pairs, room: int = ROOM, burst: int = BURST) -> DataFrame:
+    """``(lang, phrase, count)`` of the phrases of two words or more whose words and
+    pairs of words are frequent by the bit tables, both broadcast."""
+
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words, trie, held = Words(frequent.value), BurstTrie(burst), 0
 
         def run(first_words: list[int]) -> Iterator[pa.RecordBatch]:
+            names = words.names
             for first in first_words:
-                yield from _rows(names[first][0], sorted((b" ".join([names[w][1] for w in words]), n) for words, n in trie.items(first)))
+                yield from _rows(names[first][0], sorted((b" ".join([names[w][1] for w in found]), n) for found, n in trie.items(first)))
 
         for batch in batches:
-            for lang, text in zip(*(c.to_pylist() for c in batch.columns)):
-                number_of = numbers.setdefault(lang, {})
-                for piece in pieces(text):
-                    for word in piece:
-                        if word not in number_of:
-                            # With single words as parts, a rare one needs no number.
-                            number_of[word] = len(names) if part > 1 or known(lang, word) else -1
-                            if number_of[word] >= 0:
-                                names.append((lang, word))
-                    ids = [number_of[word] for word in piece]
-                    fits = 0  # frequent parts in a row from here on
-                    for i in range(len(ids) - part, -1, -1):
-                        fits = fits + 1 if (ids[i] >= 0 if part == 1 else known(lang, b" ".join(piece[i:i + part]))) else 0
-                        for length, parts in needs:
-                            if fits >= parts:
-                                held += trie.add(ids[i], tuple(ids[i + 1:i + length]))
+            numbers, hashes = words.read(batch)
+            fits = holds(pairs.value, hashes) & (hashes > 0)
+            places = np.arange(len(fits))
+            # Frequent pairs in a row from each place on.
+            row = np.minimum.accumulate(np.where(fits, len(fits), places)[::-1])[::-1] - places
+            starts, numbers = np.flatnonzero(fits), numbers.tolist()
+            for i, length in zip(starts.tolist(), np.minimum(row[starts], LONGEST - 1).tolist()):
+                first, rest = numbers[i], 0
+                for k in range(length):
+                    rest |= numbers[i + 1 + k] << 32 * k
+                    held += trie.add(first, rest)
             if held > room:
                 spilled = trie.largest(held // 2)
                 yield from run(spilled)
                 held -= sum(map(trie.drop, spilled))
-            if sum(map(len, numbers.values())) > room:  # so many words fill a task as well
+            if words.known() > room:  # so many words fill a task as well
                 yield from run(list(trie.below))
-                numbers, names, trie, held = {}, [], BurstTrie(burst), 0
+                words, trie, held = Words(frequent.value), BurstTrie(burst), 0
         yield from run(list(trie.below))
 
     return _merged(texts.mapInArrow(runs, COUNTS))
@@ -228,12 +288,13 @@ def collocations(docs: DataFrame, most: int = 2000, least_count: int = LEAST_COU
     texts = docs.select(F.coalesce(F.col(lang_col), F.lit("und")).alias("lang"), F.col(text_col).cast("binary").alias("text"))
     often: Callable[[DataFrame], DataFrame] = lambda counts: counts.where(F.col("count") >= least_count)
     all_words = stored(count_words(texts, room), "words")
-    words = often(all_words)
-    pairs = stored(often(count_phrases(texts, range(2, 3), words, 1, room, burst)), "pairs")
-    longer = stored(often(count_phrases(texts, range(3, LONGEST + 1), pairs, 2, room, burst)), "phrases")
+    words, send = often(all_words), docs.sparkSession.sparkContext.broadcast
+    frequent = send(_table_of(words))
+    pairs = send(bit_table(stored(often(count_pairs(texts, frequent, room)).select("hash"), "pairs")))
+    longer = stored(often(count_phrases(texts, frequent, pairs, room, burst)), "phrases")
     best = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
     totals = all_words.groupBy("lang").agg(F.sum("count").alias("n"))
-    return (_uncovered(_scored(words.unionByName(pairs).unionByName(longer)))
+    return (_uncovered(_scored(words.unionByName(longer)))
             .withColumn("rank", F.row_number().over(best).cast("long")).where(F.col("rank") <= most)
             .join(totals, "lang").select("lang", "rank", "phrase", "a", "l", "r", "n", "score"))
 

@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from annocurate.llm.bits import bit_table, holds
+from annocurate.llm.bits import TURN, bit_table, holds, mixed
 from annocurate.llm.components import smallest_reachable
 from annocurate.llm.storage import send_texts_in_small_batches, stored
 
@@ -34,14 +34,6 @@ LEAST_SKETCH = 64
 # Leaders are tried anew while more pairs than so many for each member are left, and
 # as long as that settles a good part of them.
 PAIRS_PER_MEMBER = 4
-TURN = np.uint64(0x9E3779B97F4A7C15)
-
-
-def _mixed(values: np.ndarray) -> np.ndarray:
-    """Hashes of 64-bit values."""
-    values = (values ^ values >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
-    values = (values ^ values >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
-    return values ^ values >> np.uint64(32)
 
 
 def shingles(text: bytes | None, width: int = SHINGLE_WORDS) -> np.ndarray:
@@ -54,7 +46,7 @@ def shingles(text: bytes | None, width: int = SHINGLE_WORDS) -> np.ndarray:
     total = np.full(len(words) - size + 1, size, np.uint64)
     for k in range(size):
         total = total * TURN + hashes[k:len(words) - size + 1 + k]
-    return np.unique(_mixed(total))
+    return np.unique(mixed(total))
 
 
 def _sketch_words(found: np.ndarray, band: int, differ: int) -> np.ndarray:
@@ -63,8 +55,8 @@ def _sketch_words(found: np.ndarray, band: int, differ: int) -> np.ndarray:
     size = max(LEAST_SKETCH, 3 * 2 ** band // 4)
     place = (found >> np.uint64(32)) * np.uint64(size) >> np.uint64(32)  # ascending, as the hashes are
     starts = np.flatnonzero(np.r_[True, place[1:] != place[:-1]])
-    label = _mixed(place[starts] * np.uint64(64) + np.uint64(band))
-    words = _mixed(np.bitwise_xor.reduceat(_mixed(found), starts) + label)
+    label = mixed(place[starts] * np.uint64(64) + np.uint64(band))
+    words = mixed(np.bitwise_xor.reduceat(mixed(found), starts) + label)
     count = np.diff(np.r_[starts, len(found)])
     chosen = words[np.lexsort((words, -count))][:differ + 1]
     # Sets that fill too few words might agree on empty ones only; they meet here.
@@ -108,7 +100,7 @@ def _sketched(docs: DataFrame, width: int, similarity: int) -> DataFrame:
             nodes, sizes, words = [], [], []
             for text in batch["text"].to_pylist():
                 found = shingles(text, width)
-                node = int(_mixed(np.bitwise_xor.reduce(_mixed(found), keepdims=True) + np.uint64(len(found))).view(np.int64)[0])
+                node = int(mixed(np.bitwise_xor.reduce(mixed(found), keepdims=True) + np.uint64(len(found))).view(np.int64)[0])
                 nodes.append(node)
                 sizes.append(len(found))
                 words.append(None if node in seen else lookup_words(found, similarity).view(np.int64))

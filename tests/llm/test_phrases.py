@@ -63,9 +63,9 @@ def test_nothing_frequent(spark):
 
 def test_trie_counts_before_and_after_bursting():
     pick = random.Random(1)
-    grams = [tuple(pick.randrange(6) for _ in range(pick.randrange(2, 5))) for _ in range(3000)]
+    grams = [tuple(pick.randrange(1, 7) for _ in range(pick.randrange(2, 5))) for _ in range(3000)]
     trie = phrases.BurstTrie(burst=4)
-    assert sum(trie.add(g[0], g[1:]) for g in grams) == len(set(grams))
-    assert {p: n for w in trie.below for p, n in trie.items(w)} == Counter(grams)
+    assert sum(trie.add(g[0], sum(w << 32 * i for i, w in enumerate(g[1:]))) for g in grams) == len(set(grams))
+    assert {tuple(p): n for w in trie.below for p, n in trie.items(w)} == Counter(grams)
     largest = trie.largest(100)
     assert sum(map(trie.drop, largest)) >= 100 and not set(largest) & set(trie.below)
