@@ -217,25 +217,41 @@ def count_phrases(texts: DataFrame, frequent, pairs, room: int = ROOM, burst: in
             for first in first_words:
                 yield from _rows(names[first][0], sorted((b" ".join([names[w][1] for w in found]), n) for found, n in trie.items(first)))
 
+        def count(texts: list[tuple[np.ndarray, np.ndarray]]) -> int:
+            """Take the phrases of some texts into the trie, equal ones at once."""
+            numbers, hashes = (np.concatenate(part) for part in zip(*texts))
+            at, shorter, new = np.flatnonzero(holds(pairs.value, hashes) & (hashes > 0)), numbers, 0
+            for length in range(2, LONGEST + 1):
+                # A phrase is known by those that begin with its first and its second word.
+                _, one, same, times = np.unique(shorter[at] << 32 | shorter[at + 1], return_index=True, return_inverse=True, return_counts=True)
+                rest = numbers[at[one] + 1].tolist()
+                for k in range(2, length):
+                    rest = [r | w << 32 * (k - 1) for r, w in zip(rest, numbers[at[one] + k].tolist())]
+                new += sum(map(trie.add, numbers[at[one]].tolist(), rest, times.tolist()))
+                shorter = np.zeros(len(numbers) + 1, np.int64)
+                shorter[at] = same + 1
+                at = at[shorter[at + 1] > 0]
+            return new
+
+        texts, size = [], 0
         for batch in batches:
             numbers, hashes = words.read(batch)
-            fits = holds(pairs.value, hashes) & (hashes > 0)
-            places = np.arange(len(fits))
-            # Frequent pairs in a row from each place on.
-            row = np.minimum.accumulate(np.where(fits, len(fits), places)[::-1])[::-1] - places
-            starts, numbers = np.flatnonzero(fits), numbers.tolist()
-            for i, length in zip(starts.tolist(), np.minimum(row[starts], LONGEST - 1).tolist()):
-                first, rest = numbers[i], 0
-                for k in range(length):
-                    rest |= numbers[i + 1 + k] << 32 * k
-                    held += trie.add(first, rest)
+            texts.append((numbers, np.append(hashes, np.uint64(0))))
+            size += len(numbers)
+            if size > 2 * room:
+                held += count(texts)
+                texts, size = [], 0
             if held > room:
                 spilled = trie.largest(held // 2)
                 yield from run(spilled)
                 held -= sum(map(trie.drop, spilled))
             if words.known() > room:  # so many words fill a task as well
+                if texts:
+                    count(texts)
                 yield from run(list(trie.below))
-                words, trie, held = Words(frequent.value), BurstTrie(burst), 0
+                words, trie, held, texts, size = Words(frequent.value), BurstTrie(burst), 0, [], 0
+        if texts:
+            count(texts)
         yield from run(list(trie.below))
 
     return _merged(texts.mapInArrow(runs, COUNTS))
