@@ -8,8 +8,9 @@ differ in. Documents that agree on a word are candidates. A second sketch of sin
 bits, whose Hamming distance also cannot exceed the difference, rejects most wrong
 ones, and the shingles themselves decide.
 
-Words that many documents share are not paired off: every document is compared with
-one leader, and only where that leaves several groups are their members compared.
+Words that many documents share are not paired off: turn by turn, every document is
+compared with one leader of a word that it holds. Only where that leaves several groups
+around a word are their members compared.
 """
 
 from __future__ import annotations
@@ -31,9 +32,9 @@ SHINGLE_WORDS = 5
 SIMILARITY = 80
 # Fewest words of a sketch; small sets rarely crowd so many.
 LEAST_SKETCH = 64
-# Leaders are tried anew while more pairs than so many for each member are left, and
-# as long as that settles a good part of them.
-PAIRS_PER_MEMBER = 4
+# Leaders are tried anew while more pairs than so many for each document are left, and
+# as long as that settles some of them.
+PAIRS_PER_NODE = 4
 
 
 def shingles(text: bytes | None, width: int = SHINGLE_WORDS) -> np.ndarray:
@@ -112,7 +113,7 @@ def _sketched(docs: DataFrame, width: int, similarity: int) -> DataFrame:
 
 
 def _members(sketches: DataFrame) -> DataFrame:
-    """``(word, node)`` of the words that several nodes have."""
+    """``(node, words)`` with the words that several nodes have."""
     held = sketches.where(F.col("words").isNotNull())
     shared = stored(held.select("node", F.explode("words").alias("word")).groupBy("word")
                     .agg(F.min("node").alias("first"), F.max("node").alias("last")).where(F.col("first") < F.col("last")).select("word"),
@@ -126,12 +127,13 @@ def _members(sketches: DataFrame) -> DataFrame:
             kept = holds(table.value, words)
             yield pa.RecordBatch.from_arrays([pa.array(words[kept]), pa.array(nodes[kept])], ["word", "node"])
 
-    return stored(held.select("node", "words").mapInArrow(likely, "word long, node long").join(shared, "word", "left_semi").distinct(), "members")
+    found = held.select("node", "words").mapInArrow(likely, "word long, node long").join(shared, "word", "left_semi")
+    return stored(found.groupBy("node").agg(F.collect_set("word").alias("words")), "members")
 
 
 def _sets(docs: DataFrame, sketches: DataFrame, members: DataFrame, width: int) -> DataFrame:
     """``(node, size, bits, shingles)`` of the nodes that have candidates, from one text each."""
-    wanted = stored(sketches.join(members.select("node").distinct(), "node", "left_semi")
+    wanted = stored(sketches.join(members, "node", "left_semi")
                     .groupBy("node").agg(F.min("text_hash").alias("text_hash")), "candidates")
     table = docs.sparkSession.sparkContext.broadcast(bit_table(wanted.select("text_hash")))
 
@@ -169,25 +171,26 @@ def _verified(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
 def _linked(members: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
     """``(node, component)`` of the nodes that links lead to a smaller one."""
     links, reached, turn, before = None, None, 0, float("inf")
-    total = members.count()
+    at, total = members.withColumn("group", F.col("node")), members.count()
     while True:
-        turn += 1
-        at = members.withColumn("group", F.col("node")) if reached is None else (
-            members.join(reached, "node", "left").select("word", "node", F.coalesce("component", "node").alias("group")))
         # Words whose members are all linked already need no further look.
-        groups = at.groupBy("word", "group").agg(F.count("*").alias("held"))
-        open_words = groups.groupBy("word").agg(F.sum("held").alias("all"), F.sum(F.col("held") * F.col("held")).alias("within"),
-                                                F.count("*").alias("groups")).where(F.col("groups") > 1)
-        at = stored(at.join(open_words, "word"), "open_members")
-        left = at.select("word", "all", "within").distinct().agg(F.sum((F.col("all") * F.col("all") - F.col("within")) / 2)).first()[0] or 0
-        last = left <= PAIRS_PER_MEMBER * total or left > 0.8 * before
-        before = left
+        words = at.select("node", "group", F.explode("words").alias("word"))
+        held = words.groupBy("word", "group").agg(F.count("*").alias("held"))
+        counts = held.groupBy("word").agg(F.sum("held").alias("all"), F.sum(F.col("held") * F.col("held")).alias("within"), F.count("*").alias("groups"))
+        open_words = stored(counts.where(F.col("groups") > 1), "open_words")
+        left = open_words.agg(F.sum((F.col("all") * F.col("all") - F.col("within")) / 2)).first()[0] or 0
+        last = left <= PAIRS_PER_NODE * total or left > 0.95 * before
+        before, turn = left, turn + 1
         if last:
-            one, other = (at.select("word", F.col("node").alias(n), F.col("group").alias(f"group_{n}")) for n in "ab")
+            words = words.join(open_words, "word", "left_semi")
+            one, other = (words.select("word", F.col("node").alias(n), F.col("group").alias(f"group_{n}")) for n in "ab")
             pairs = one.join(other, "word").where(F.col("group_a") < F.col("group_b"))
         else:
-            leader = F.min_by(F.struct("node", "group"), F.xxhash64("node", F.lit(turn)))
-            pairs = (at.join(at.groupBy("word").agg(leader.alias("leader")), "word").where(F.col("group") != F.col("leader.group"))
+            # Near copies mostly have the same least word, whatever the order.
+            least = F.array_min(F.transform("words", lambda w: F.struct(F.xxhash64(w, F.lit(turn)).alias("order"), w.alias("word"))))
+            led = at.select("node", "group", least["word"].alias("word"))
+            leaders = led.groupBy("word").agg(F.min_by(F.struct("node", "group"), F.xxhash64("node", F.lit(turn))).alias("leader"))
+            pairs = (led.join(leaders, "word").where(F.col("group") != F.col("leader.group"))
                      .select(F.col("node").alias("a"), F.col("leader.node").alias("b")))
         pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
         found = stored(_verified(pairs, sets, similarity), "links")
@@ -195,6 +198,7 @@ def _linked(members: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
         reached = smallest_reachable(links)
         if last:
             return reached
+        at = stored(members.join(reached, "node", "left").select("node", "words", F.coalesce("component", "node").alias("group")), "grouped")
 
 
 def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
