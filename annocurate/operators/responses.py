@@ -16,7 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-TRANSIENT_STATUSES = (429, 500, 502, 503, 504)
+UNAVAILABLE_STATUSES = (500, 502, 503, 504)
+TRANSIENT_STATUSES = (429, *UNAVAILABLE_STATUSES)
 MAX_ATTEMPTS = 6
 TEXT_ENDPOINTS = ("pubchem/compound/cid/synonyms/txt",)
 

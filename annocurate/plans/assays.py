@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from annocurate.functions import schemas as S
 from annocurate.operators import extract
 from annocurate.plans.build import Build
+from annocurate.sources import workspace
 from annocurate.sources.sinks import VersionedTable, rewrite_table, write_parquet
 
 TOP_ASSAYS = 100
@@ -128,6 +129,22 @@ def compound_target_potency(spark: SparkSession, root: str) -> DataFrame:
                  F.min("value_um").alias("min_um"), F.median("value_um").alias("median_um")))
 
 
+def targets_hit_together(spark: SparkSession, root: str, least: int = 2) -> DataFrame:
+    """Pairs of protein targets that at least ``least`` compounds act on both.
+
+    ``overlap`` is their share of the compounds that act on either. Targets with fewer
+    compounds than that are left out before any pair is made."""
+    rows = extract.active_target_rows(Build(spark, root).responses())
+    hits = workspace.saved(rows.where(F.col("pubchem_cid").isNotNull()).select("target_accession", "pubchem_cid").distinct(), "target_hits")
+    sizes = hits.groupBy("target_accession").agg(F.count(F.lit(1)).alias("compounds")).where(F.col("compounds") >= least)
+    hits = hits.join(sizes, "target_accession")
+    a, b = (hits.select("pubchem_cid", F.col("target_accession").alias(f"target_{x}"), F.col("compounds").alias(f"compounds_{x}")) for x in "ab")
+    pairs = (a.join(b, "pubchem_cid").where(F.col("target_a") < F.col("target_b"))
+             .groupBy("target_a", "target_b", "compounds_a", "compounds_b").agg(F.count(F.lit(1)).alias("both")).where(F.col("both") >= least))
+    return pairs.select("target_a", "target_b", "both", "compounds_a", "compounds_b",
+                        (F.col("both") / (F.col("compounds_a") + F.col("compounds_b") - F.col("both"))).alias("overlap"))
+
+
 def active_compounds_per_target(spark: SparkSession, root: str) -> DataFrame:
     """Per protein target accession, distinct compounds and assays reported active."""
     rows = extract.active_target_rows(Build(spark, root).responses())

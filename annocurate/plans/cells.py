@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from annocurate.plans.build import Build
+from annocurate.plans.tumors import tumor_cell_lines
 from annocurate.sources import sinks
 
 
@@ -90,6 +91,37 @@ def cell_line_profile(spark: SparkSession, root: str) -> DataFrame:
                     F.coalesce("diseases", empty_dis).alias("diseases")))
 
 
+def annotate_cell_line_lists(spark: SparkSession, root: str) -> DataFrame:
+    """Every uploaded cell-line name with its registry record, diseases and tumour types.
+
+    ``status`` is ``not found``, ``not registered`` or ``annotated``; ``names`` counts the
+    uploaded names that mean the same line, 0 for one that was not found."""
+    b = Build(spark, root)
+    named = b.cell_names()
+    # Names without an accession get keys of their own, so they do not crowd one task.
+    found = named.withColumn("key", F.coalesce("accession", F.concat(F.lit("none "), "modified_name")))
+    wanted = named.where(F.col("accession").isNotNull()).groupBy(F.col("accession").alias("key")).agg(F.count(F.lit(1)).alias("names"))
+    record = (b.cell_table().select(F.col("accession").alias("key"), "cell_line_name", "category", "hierarchy", "caution", "discontinued")
+              .withColumn("registered", F.lit(True)))
+    diseases = b.cell_diseases().groupBy(F.col("cellosaurus_accession").alias("key")).agg(F.array_sort(F.collect_set("description")).alias("diseases"))
+    types = tumor_cell_lines(b).groupBy(F.col("accession").alias("key")).agg(F.array_sort(F.collect_set("code")).alias("tumor_codes"))
+    out = found
+    for part in (wanted, record, diseases, types):
+        out = out.join(part, "key", "left")
+    status = F.when(F.col("accession").isNull(), "not found").when(F.col("registered"), "annotated").otherwise("not registered")
+    none = F.array().cast("array<string>")
+    return out.select("modified_name", status.alias("status"), "accession", "cell_line_name", "category", "hierarchy", "caution", "discontinued",
+                      F.coalesce("diseases", none).alias("diseases"), F.coalesce("tumor_codes", none).alias("tumor_codes"),
+                      F.coalesce("names", F.lit(0).cast("bigint")).alias("names"))
+
+
+def run_cell_line_annotation(spark: SparkSession, root: str, path: str) -> dict[str, int]:
+    """Write the annotated names as a new version of the table at ``path``; returns the names per status."""
+    table = sinks.VersionedTable(spark, path)
+    version, _ = table.write(annotate_cell_line_lists(spark, root))
+    return {r["status"]: r["count"] for r in table.read(version).groupBy("status").count().collect()}
+
+
 def cell_lines_by_disease(spark: SparkSession, root: str) -> DataFrame:
     """Registered cell lines per disease term."""
     return (Build(spark, root).cell_diseases().groupBy("source", "id")

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from annocurate.operators import lookups
-from annocurate.sources import lists, sinks
+from annocurate.operators.closest import closest_texts
+from annocurate.sources import lists, sinks, workspace
 from annocurate.sources.landed import Landed
 
 
@@ -43,6 +44,21 @@ def unmapped_identifier_report(spark: SparkSession, root: str) -> DataFrame:
             .select("file_name", "input_id", F.col("first_line").alias("line_no"), "reason"))
 
 
+def suggest_unmapped_names(spark: SparkSession, root: str, edits: int = 2) -> DataFrame:
+    """For inquiry names that resolve to no compound, the closest known names that do.
+
+    Known names are the lookup keys (other than substance numbers) that would be
+    mapped as inputs; ``cid`` is the compound a suggestion would get."""
+    landed = Landed(spark, root)
+    index = landed.table("id_lookup")
+    names = (resolved_inputs(landed).where(F.col("status") == "unmapped").select(F.lower("input_id").alias("name")).distinct())
+    keys = index.where(F.col("namespace") != lookups.SID_TO_CIDS).select(F.col("lookup_key").alias("input_id")).distinct()
+    known = workspace.saved(lookups.resolve(keys, index).where(F.col("status") == "mapped")
+                            .select(F.col("input_id").alias("suggestion"), F.get("cids", 0).alias("cid")), "known_names")
+    return (closest_texts(workspace.saved(names, "unmapped_names"), known.select("suggestion"), edits)
+            .join(known, "suggestion").select("name", "suggestion", "distance", "cid"))
+
+
 def identifier_resolution_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Inputs processed and mapped per inquiry file and winning method."""
     r = resolved_inputs(Landed(spark, root))

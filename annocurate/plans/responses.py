@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from annocurate.functions.text import strip
 from annocurate.operators import extract
 from annocurate.operators import responses as R
+from annocurate.operators.outages import outages
 from annocurate.plans.build import Build
 from annocurate.sources.landed import Landed
 from annocurate.sources.sinks import write_csv
@@ -29,6 +30,11 @@ def response_retry_summary(spark: SparkSession, root: str) -> DataFrame:
                  F.max("max_attempt").cast("int").alias("max_attempt")))
 
 
+def service_outages(spark: SparkSession, root: str, gap_minutes: int = 60) -> DataFrame:
+    """When each service was down, for how long and how badly."""
+    return outages(Landed(spark, root).table("api_responses"), gap_minutes)
+
+
 def late_landed_responses(spark: SparkSession, root: str) -> DataFrame:
     """Per endpoint: rows, rows landed over a day after fetching, and the worst delay in hours."""
     rows = Landed(spark, root).table("api_responses")

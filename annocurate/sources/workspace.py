@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str | None:
@@ -36,3 +36,14 @@ def run_folder(spark: SparkSession, name: str) -> str:
 def run_timestamp() -> _dt.datetime:
     """One load timestamp per run: UTC, truncated to the second."""
     return _dt.datetime.now(_dt.timezone.utc).replace(microsecond=0, tzinfo=None)
+
+
+def saved(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written as Parquet under the shared folder and read back, which ends
+    its plan there; without that folder it is returned as it is."""
+    spark = df.sparkSession
+    if shared_root(spark) is None:
+        return df
+    path = run_folder(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
