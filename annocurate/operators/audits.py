@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -152,3 +152,28 @@ def constraint_violations(df: DataFrame, spec: TableSpec) -> DataFrame:
         out = out.unionByName(p)
     return out.where(F.col("rows") > 0).select(F.lit(spec.name).alias("table_name"), "column_name", "violation",
                                                 "rows")
+
+
+def value_types(texts: DataFrame, names: Sequence[str], examples: int = 10) -> DataFrame:
+    """What becomes of texts that are read as whole numbers, per column.
+
+    ``texts`` has ``(column_name, text, value)``, with null for a text that gives no
+    number. Returns ``(column_name, filled, lost, altered, examples)`` for each of ``names``:
+    the texts that are not blank, those that give no number, those that give another
+    one than they say, and the first distinct texts of both kinds.
+    """
+    counted = (texts.select("column_name", strip("text").alias("text"), F.col("value").cast("bigint").alias("value"))
+               .where(F.col("text") != "").groupBy("column_name", "text", "value").agg(F.count(F.lit(1)).alias("rows")))
+    # Decimals tell long numbers apart, doubles the very small and the very large.
+    other = F.coalesce(F.col("text").try_cast("decimal(38,10)") != F.col("value"), F.lit(False)) \
+        | F.coalesce(F.col("text").try_cast("double") != F.col("value").cast("double"), F.lit(False))
+    marked = counted.withColumn("lost", F.col("value").isNull()).withColumn("altered", other)
+    sums = marked.groupBy("column_name").agg(F.sum("rows").alias("filled"), *(
+        F.sum(F.when(F.col(c), F.col("rows")).otherwise(0)).alias(c) for c in ("lost", "altered")))
+    order = Window.partitionBy("column_name").orderBy("text")
+    first = (marked.where(F.col("lost") | F.col("altered")).withColumn("place", F.row_number().over(order)).where(F.col("place") <= examples)
+             .groupBy("column_name").agg(F.array_sort(F.collect_list("text")).alias("examples")))
+    listed = texts.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, names))).alias("column_name"))
+    return (listed.join(sums, "column_name", "left").join(first, "column_name", "left")
+            .select("column_name", *(F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("filled", "lost", "altered")),
+                    F.coalesce("examples", F.array().cast("array<string>")).alias("examples")))

@@ -37,7 +37,8 @@ OUTCOME_ALIASES = ("Activity Outcome",)
 ACTIVITY_ALIASES = ("Activity Name",)
 VALUE_ALIASES = ("Activity Value [uM]",)
 
-# Section headings and entry names of the toxicity record.
+# Where the toxicity record holds its sections, their headings and entry names.
+TOXICITY_SECTIONS = "$.Record.Section[0].Section[0].Section"
 LIVER_INJURY_HEADING = "Drug Induced Liver Injury"
 HEPATOTOXICITY_HEADING = "Hepatotoxicity"
 SEVERITY_ENTRY = "Severity Grade"
@@ -288,19 +289,29 @@ def _last_entry_string(section: Column, name: str) -> Column:
     return F.get(_strings(_last(entries)), 0)
 
 
+def _severity_text(sections: Column) -> Column:
+    return _last_entry_string(_last_section(sections, LIVER_INJURY_HEADING), SEVERITY_ENTRY)
+
+
+def severity_texts(responses: DataFrame) -> DataFrame:
+    """``(text, value)``: the liver-injury grade of each compound as landed and as read."""
+    found = _one_per_number(outcomes(responses, _severity_text(J.items("doc", TOXICITY_SECTIONS)), [TOXICITY_VIEW]), "pubchem_cid")
+    return found.select(F.col("f").alias("text"), integer_text(F.col("f"), "int").alias("value"))
+
+
 def toxicity(responses: DataFrame) -> DataFrame:
     """Liver-injury grade, annotation and likelihood sentence per requested compound.
 
     Only ``Record.Section[0].Section[0].Section[]`` is searched; the last
     section of each heading is used. Failed requests give a row of nulls.
     """
-    sections = J.items("doc", "$.Record.Section[0].Section[0].Section")
+    sections = J.items("doc", TOXICITY_SECTIONS)
     dili = _last_section(sections, LIVER_INJURY_HEADING)
     hepato = _last_section(sections, HEPATOTOXICITY_HEADING)
     likely = F.get(F.filter(_strings(J.at(hepato, "$.Information[0]")),
                             lambda s: s.contains(LIKELIHOOD_MARK)), 0)
     fields = F.struct(
-        integer_text(_last_entry_string(dili, SEVERITY_ENTRY), "int").alias("dili_severity_grade"),
+        integer_text(_severity_text(sections), "int").alias("dili_severity_grade"),
         _last_entry_string(dili, ANNOTATION_ENTRY).alias("dili_annotation"),
         likely.alias("hepatotoxicity_likelihood_score"),
     )
@@ -316,3 +327,9 @@ def max_phase(responses: DataFrame) -> DataFrame:
     phase = decimal_to_bigint(J.scalar_text("doc", "$.max_phase")).try_cast("int")
     return (outcomes(responses, phase, [CHEMBL_MOLECULE]).where(F.col("request_key") != "")
             .select(F.col("request_key").alias("molecule_chembl_id"), F.col("content").alias("chembl_max_phase")))
+
+
+def phase_texts(responses: DataFrame) -> DataFrame:
+    """``(text, value)``: the ``max_phase`` of each molecule as landed and as read."""
+    found = outcomes(responses, J.scalar_text("doc", "$.max_phase"), [CHEMBL_MOLECULE]).where(F.col("request_key") != "")
+    return found.select(F.col("content").alias("text"), decimal_to_bigint("content").try_cast("int").alias("value"))

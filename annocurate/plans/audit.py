@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from annocurate.functions import schemas as S
-from annocurate.operators import audits
+from annocurate.functions.ids import decimal_to_bigint, text_to_bigint
+from annocurate.operators import audits, extract
 from annocurate.plans.build import Build
 from annocurate.sources.landed import Landed
 
@@ -81,6 +82,21 @@ def audit_constraints(spark: SparkSession, root: str) -> DataFrame:
         audits.constraint_violations(b.mechanism_table(), S.CHEMBL_MECHANISM))
 
 
+def audit_value_types(spark: SparkSession, root: str) -> DataFrame:
+    """How many landed texts are lost or altered when they become integer columns."""
+    landed = Landed(spark, root)
+    responses = landed.table("api_responses")
+    aids = extract.summary_rows(responses, {"aid": extract.AID_ALIASES})
+    texts = {
+        "cid": landed.table("dataset_drugs").select(F.col("pubchem_cid").alias("text"), decimal_to_bigint("pubchem_cid").alias("value")),
+        "bioassay_aid": aids.select(F.col("aid").alias("text"), text_to_bigint("aid").alias("value")),
+        "dili_severity_grade": extract.severity_texts(responses),
+        "chembl_max_phase": extract.phase_texts(responses),
+    }
+    named = [df.select(F.lit(name).alias("column_name"), "text", F.col("value").cast("bigint").alias("value")) for name, df in texts.items()]
+    return audits.value_types(_union(named), list(texts))
+
+
 def output_tables(b: Build) -> dict[str, DataFrame]:
     return {"compounds": b.cid_compounds(), "synonyms": b.cid_synonyms(), "links": b.cid_links(),
             "assays": b.assay_table(), "toxicity": b.toxicity_table()}

@@ -7,9 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from annocurate.operators import cohort, ordering
+from annocurate.operators import cohort, ordering, overlaps
+from annocurate.sources import filesystem
 from annocurate.sources.landed import Landed
-from annocurate.sources.sinks import VersionedTable
+from annocurate.sources.sinks import VersionedTable, append_new_rows
 
 
 def cohort_cid_union(spark: SparkSession, root: str, datasets: Sequence[str] | None = None) -> DataFrame:
@@ -56,6 +57,27 @@ def compound_name_conflicts(spark: SparkSession, root: str) -> DataFrame:
     return pairs.join(disputed, "name", "left_semi")
 
 
+def dataset_overlap_estimates(spark: SparkSession, root: str, sets: Sequence[Sequence[str]] | None = None) -> DataFrame:
+    """How many compounds sets of datasets share and have in all, exactly and estimated
+    from one small summary per dataset (default: every pair, and all datasets)."""
+    drugs = Landed(spark, root).table("dataset_drugs")
+    chosen = overlaps.dataset_sets(drugs, sets)
+    counts = (chosen.join(overlaps.exact_overlaps(drugs, chosen), "names", "left")
+              .join(overlaps.estimated_overlaps(overlaps.summaries(drugs), chosen), "names", "left"))
+    return counts.select(F.array_join("names", " | ").alias("datasets"),
+                         *(F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("shared", "combined")),
+                         *(F.coalesce(c, F.lit(0)).cast("double").alias(c) for c in ("shared_estimate", "combined_estimate")))
+
+
+def run_dataset_summaries(spark: SparkSession, root: str, path: str) -> int:
+    """Add the summaries of datasets that have none yet to the table at ``path``;
+    returns how many. Only the rows of those datasets are summarised."""
+    drugs = Landed(spark, root).table("dataset_drugs")
+    if filesystem.exists(spark, path):
+        drugs = drugs.join(spark.read.parquet(path).select("dataset"), "dataset", "left_anti")
+    return append_new_rows(overlaps.summaries(drugs), path, ["dataset"])
+
+
 # Reference SQL (DuckDB, over views named like the landed tables) stating the
 # same results, used to test the jobs above.
 DECIMAL_CID_SQL = (r"case when regexp_full_match(trim(pubchem_cid, ' '||chr(9)||chr(13)||chr(10)), "
