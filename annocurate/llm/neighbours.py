@@ -3,8 +3,10 @@
 A hash function projects a vector on a random Gaussian direction and takes the
 cell of fixed width it falls in; a table joins several functions into a bucket.
 A query visits its own bucket and then the buckets beside it, those first that
-its neighbours are likeliest to have fallen into. What the tables return is
-merged and ranked by exact distance.
+its neighbours are likeliest to have fallen into. Buckets stand on shelves. A query
+goes once to each shelf that it visits, and only its nearest there are handed on,
+however many buckets that took. What the shelves return is merged and ranked by exact
+distance.
 
 How many buckets that takes depends on the vectors: a few for clustered ones, most
 of them for random directions, where nothing is really near. A bounded sample of
@@ -25,11 +27,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from annocurate.llm.bits import TURN, mixed
 from annocurate.llm.storage import stored
 
 # Indexed vectors and queries that meet in one task.
 INDEX_ROWS = 16_384
 QUERY_ROWS = 8_192
+# Fewest shelves, so that small tables keep several cores busy, and rows placed at once.
+LEAST_SHELVES = 8
+PLACED_ROWS = 8_192
 # Queries compared with all vectors to choose the number of probes, the share of their
 # neighbours that must be found, and the most probes looked at.
 SAMPLED_QUERIES = 64
@@ -153,40 +159,73 @@ def _one_size(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         yield batch.filter(pa.array(sizes == size))
 
 
-def _search_bucket(count: int):
-    """The ``count`` nearest in one block of a bucket for one block of queries."""
+def _by_bucket(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The buckets of all rows in ascending order, and the row of each."""
+    lists = rows["buckets"].combine_chunks()
+    buckets = lists.flatten().to_numpy()
+    order = np.argsort(buckets, kind="stable")
+    return buckets[order], np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())[order]
+
+
+def _merged(query: np.ndarray, ids: np.ndarray, score: np.ndarray, count: int) -> np.ndarray:
+    """The ``count`` best rows of each query, each ID once with its best score."""
+    order = np.lexsort((-score, ids, query))
+    q, i = query[order], ids[order]
+    order = order[np.r_[True, (q[1:] != q[:-1]) | (i[1:] != i[:-1])][:len(order)]]
+    order = order[np.lexsort((ids[order], -score[order], query[order]))]
+    q = query[order]
+    return order[np.arange(len(q)) - np.searchsorted(q, q) < count]
+
+
+def _search_shelf(count: int):
+    """The ``count`` nearest that one block of a shelf has for each query of a block."""
 
     def search(index: pa.Table, queries: pa.Table) -> pa.Table:
         out = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
         if index.num_rows and queries.num_rows:
-            ids, vectors = _matrix(index)
-            kept = _smallest_of_equal(ids, vectors, count + 1)
-            ids, vectors = ids[kept], vectors[kept]
-            for name, query in zip(*_matrix(queries)):
-                rows, score = best_rows(ids, vectors, name, query, count)
-                out.append((np.full(len(rows), name), ids[rows], score))
-        return pa.table(dict(zip(("query_id", "vec_id", "score"), map(np.concatenate, zip(*out)))))
+            (ids, vectors), (names, asked) = _matrix(index), _matrix(queries)
+            (held, row), (probed, asking) = _by_bucket(index), _by_bucket(queries)
+            for bucket in np.intersect1d(held, probed):
+                at = row[slice(*np.searchsorted(held, [bucket, bucket + 1]))]
+                at = at[_smallest_of_equal(ids[at], vectors[at], count + 1)]
+                near, near_ids = vectors[at], ids[at]
+                for q in asking[slice(*np.searchsorted(probed, [bucket, bucket + 1]))]:
+                    rows, score = best_rows(near_ids, near, names[q], asked[q], count)
+                    out.append((np.full(len(rows), names[q]), near_ids[rows], score))
+        found = [np.concatenate(column) for column in zip(*out)]
+        best = _merged(*found, count)
+        return pa.table({name: column[best] for name, column in zip(("query_id", "vec_id", "score"), found)})
 
     return search
 
 
-def _placed(rows: DataFrame, buckets: Callable[[np.ndarray], np.ndarray], most_equal: int | None = None) -> DataFrame:
-    """Each vector once for every bucket that ``buckets`` gives it (vectors by
-    tables by buckets); of equal vectors at hand, ``most_equal`` at most."""
+def _placed(rows: DataFrame, buckets: Callable[[np.ndarray], np.ndarray], shelves: int, most_equal: int | None = None) -> DataFrame:
+    """Each vector once for every shelf with buckets that ``buckets`` gives it (vectors
+    by tables by buckets), and these buckets; of equal vectors at hand, ``most_equal`` at most."""
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for b in batches for part in _one_size(b)):
             if most_equal:
                 batch = batch.take(pa.array(_smallest_of_equal(*_matrix(batch), most_equal)))
             found = buckets(_matrix(batch)[1])
-            for table, probe in np.ndindex(found.shape[1:]):
-                yield pa.RecordBatch.from_arrays(
-                    [batch["size"], pa.array(np.full(batch.num_rows, table, np.int32)), pa.array(found[:, table, probe]),
-                     batch["vec_id"], batch["vector"]], ["size", "hash_table", "bucket", "vec_id", "vector"])
+            # The table is part of a bucket's number, which is halved to leave room for the next one.
+            found = mixed(found.view(np.uint64) + np.arange(found.shape[1], dtype=np.uint64)[:, None] * TURN) >> np.uint64(1)
+            row, bucket = np.repeat(np.arange(len(found)), found[0].size), found.ravel().astype(np.int64)
+            order = np.lexsort((bucket % shelves, row))
+            bucket = bucket[order]
+            shelf = bucket % shelves
+            starts = np.flatnonzero(np.r_[True, (row[1:] != row[:-1]) | (shelf[1:] != shelf[:-1])])
+            ends = np.r_[starts[1:], len(row)]
+            for first in range(0, len(starts), PLACED_ROWS):
+                start, end = starts[first:first + PLACED_ROWS], ends[first:first + PLACED_ROWS]
+                vectors = batch.take(pa.array(row[start]))
+                lists = pa.ListArray.from_arrays(pa.array(np.r_[start, end[-1]] - start[0], pa.int32()), pa.array(bucket[start[0]:end[-1]]))
+                yield pa.RecordBatch.from_arrays([vectors["size"], pa.array(shelf[start]), lists, vectors["vec_id"], vectors["vector"]],
+                                                 ["size", "shelf", "buckets", "vec_id", "vector"])
 
     kind = dict(rows.dtypes)["vector"]
     return rows.select("size", "vec_id", "vector").mapInArrow(
-        place, f"size int, hash_table int, bucket long, vec_id long, vector {kind}")
+        place, f"size int, shelf long, buckets array<long>, vec_id long, vector {kind}")
 
 
 def _probes_needed(usable: DataFrame, longest: float, count: int, hashing: Hashing) -> int:
@@ -224,7 +263,7 @@ def nearest(vectors: DataFrame, is_query: Column, count: int = 20, hashing: Hash
     hold null or non-finite components, take no part. Rows equal in ID and vector
     count once; an ID with several vectors is as near as the nearest of them.
 
-    Index and queries meet by table and bucket. A crowded bucket is split into
+    Index and queries meet by shelf and bucket. A crowded shelf is split into
     blocks, and equal vectors are thinned to those that ties can return.
     """
     vector = F.col("vector")
@@ -241,12 +280,12 @@ def nearest(vectors: DataFrame, is_query: Column, count: int = 20, hashing: Hash
         most = min(MOST_PROBES, 3 ** hashing.functions)
         hashing = replace(hashing, probes=_probes_needed(usable, longest, count, replace(hashing, probes=most)))
 
-    bucket = ["size", "hash_table", "bucket"]
-    index = _placed(usable, lambda v: own_buckets(v, longest, hashing)[:, :, None], count + 1)
-    queries = _placed(usable.where("asks"), lambda v: probed_buckets(v, hashing))
-    crowds = stored(index.groupBy(*bucket).agg(F.ceil(F.count("*") / INDEX_ROWS).cast("int").alias("blocks")), "buckets")
-    asked = stored(queries.groupBy(*bucket).agg(F.ceil(F.count("*") / QUERY_ROWS).cast("int").alias("query_blocks")), "probes")
-    split = crowds.join(asked, bucket)
+    shelf, shelves = ["size", "shelf"], max(LEAST_SHELVES, math.ceil(rows * hashing.tables / INDEX_ROWS))
+    index = _placed(usable, lambda v: own_buckets(v, longest, hashing)[:, :, None], shelves, count + 1)
+    queries = _placed(usable.where("asks"), lambda v: probed_buckets(v, hashing), shelves)
+    crowds = stored(index.groupBy(*shelf).agg(F.greatest(F.round(F.count("*") / INDEX_ROWS), F.lit(1)).cast("int").alias("blocks")), "shelves")
+    asked = stored(queries.groupBy(*shelf).agg(F.ceil(F.count("*") / QUERY_ROWS).cast("int").alias("query_blocks")), "probes")
+    split = crowds.join(asked, shelf)
 
     def one(blocks: str) -> Column:
         return F.pmod(F.xxhash64("vec_id"), F.col(blocks)).cast("int")
@@ -254,11 +293,11 @@ def nearest(vectors: DataFrame, is_query: Column, count: int = 20, hashing: Hash
     def every(blocks: str) -> Column:
         return F.explode(F.sequence(F.lit(0), F.col(blocks) - 1))
 
-    cell = [*bucket, "block", "query_block"]
-    held = index.join(split, bucket).withColumn("block", one("blocks")).withColumn("query_block", every("query_blocks"))
-    asking = queries.join(split, bucket).withColumn("query_block", one("query_blocks")).withColumn("block", every("blocks"))
-    found = (held.select(*cell, "vec_id", "vector").groupBy(*cell).cogroup(asking.select(*cell, "vec_id", "vector").groupBy(*cell))
-             .applyInArrow(_search_bucket(count), "query_id long, vec_id long, score double"))
+    cell = [*shelf, "block", "query_block"]
+    held = index.join(split, shelf).withColumn("block", one("blocks")).withColumn("query_block", every("query_blocks"))
+    asking = queries.join(split, shelf).withColumn("query_block", one("query_blocks")).withColumn("block", every("blocks"))
+    found = (held.select(*cell, "buckets", "vec_id", "vector").groupBy(*cell).cogroup(asking.select(*cell, "buckets", "vec_id", "vector").groupBy(*cell))
+             .applyInArrow(_search_shelf(count), "query_id long, vec_id long, score double"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
             .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= count)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from annocurate.llm import neighbours
@@ -58,6 +59,21 @@ def test_repeated_rows_count_once(spark):
     assert [r["rank"] for r in got] == list(range(1, 21))
 
 
+def test_a_shelf_returns_the_best_of_all_its_buckets():
+    draw = np.random.default_rng(9)
+    points = draw.normal(size=(300, 6))
+
+    def shelf(ids: list[int], buckets: list[list[int]]) -> pa.Table:
+        return pa.table({"vec_id": ids, "vector": points[ids].tolist(), "buckets": buckets})
+
+    index = shelf(list(range(300)), [[i % 10, 10 + i % 3] for i in range(300)])
+    got = neighbours._search_shelf(5)(index, shelf([7, 8], [[0, 1, 2, 3, 10], [4, 99]])).to_pylist()
+    for query, reached in ((7, lambda i: i % 10 < 4 or i % 3 == 0), (8, lambda i: i % 10 == 4)):
+        want = sorted((i for i in range(300) if i != query and reached(i)), key=lambda i: -points[i] @ points[query])[:5]
+        assert [r["vec_id"] for r in got if r["query_id"] == query] == want
+    assert neighbours._search_shelf(5)(index, shelf([7], [[99]])).num_rows == 0
+
+
 def test_probes_come_in_order_of_expected_score():
     order = neighbours.probe_order(4, 60)
     assert order[0] == [] and order[1] == [0] and len({tuple(s) for s in order}) == 60
