@@ -83,8 +83,9 @@ def compound_profile(spark: SparkSession, root: str) -> DataFrame:
     """One row per loaded compound with synonyms, mechanisms, assays and toxicity nested.
 
     Each child table is aggregated per compound before the joins, so a
-    compound with many children never multiplies rows."""
-    b = Build(spark, root, materialize=True)
+    compound with many children never multiplies rows. Synonyms and toxicity
+    records are read once, so they are not written out in between."""
+    b = Build(spark, root, materialize=True, reread=("cohort", "cid_compounds", "assay_links", "assay_table"))
     compounds = b.compound_table().select("cid", "molecule_chembl_id")
     syn = (b.cid_synonyms().groupBy(F.col("pubchem_cid").alias("cid"))
            .agg(F.array_sort(F.collect_list("synonym")).alias("synonyms")))

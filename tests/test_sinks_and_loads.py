@@ -103,6 +103,21 @@ def test_profile_row_per_compound(spark, sf_small):
     assert prof.where(F.col("synonyms").isNull() | F.col("assay_aids").isNull()).isEmpty()
 
 
+def test_profile_writes_only_tables_that_it_reads_again(spark, sf_small, monkeypatch):
+    builds = []
+
+    def seen(*args, **settings):
+        builds.append(Build(*args, **settings))
+        return builds[-1]
+
+    monkeypatch.setattr(warehouse, "Build", seen)
+    profile = warehouse.compound_profile(spark, sf_small)
+    assert set(os.listdir(builds[0]._folder)) == {"cohort", "cid_compounds", "assay_links", "assay_table"}
+    monkeypatch.setattr(warehouse, "Build", lambda spark, root, **settings: Build(spark, root))
+    recomputed = warehouse.compound_profile(spark, sf_small)
+    assert profile.count() == recomputed.count() > 0 and profile.exceptAll(recomputed).isEmpty()
+
+
 def test_purged_links_have_no_broken_keys(spark, sf_small):
     b = Build(spark, sf_small)
     from annocurate.operators import audits
