op7_nearest_neighbours: multiply queries in batches and shuffle vectors once

Symptom: the search used far more CPU than its comparisons need.
Evidence: an event log over 51,282 vectors showed most task time in the search, which measured all vectors of a bucket anew for each query, and 26 MB of vectors shuffled only to meet an eight-row table.
Fix: the queries of a bucket are multiplied with its vectors 64 at a time, and the eight-row table is written joined, so that Spark knows its size and broadcasts it.
Effect: at 0.6 GB of input CPU 259 -> 208 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 9 -> 3 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 5167 -> 1915 s, shuffle 4.70 -> 4.70 GB, spill 0.00 -> 0.00 GB, read 1.62 -> 1.62 GB, longest task 132 -> 32 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 0.6 GB of input CPU 254 -> 216 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -36,6 +36,8 @@ QUERY_ROWS = 8_192
 # Fewest shelves, so that small tables keep several cores busy, and rows placed at once.
 LEAST_SHELVES = 8
 PLACED_ROWS = 8_192
+# Queries whose products with the vectors of a bucket are held at once.
+QUERIES_AT_ONCE = 64
 # Queries compared with all vectors to choose the number of probes, the share of their
 # neighbours that must be found, and the most probes looked at.
 SAMPLED_QUERIES = 64
@@ -134,16 +136,20 @@ def _smallest_of_equal(ids: np.ndarray, vectors: np.ndarray, count: int) -> np.n
     return order[place < count]
 
 
-def best_rows(ids: np.ndarray, vectors: np.ndarray, name: int, query: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """The ``count`` best rows for one query, without its own ID, and their scores."""
-    found = np.flatnonzero(ids != name)
-    if len(found) > count:  # one fast product first, with room for its rounding
-        rough = (vectors @ query)[found]
-        slack = 1e-12 * np.linalg.norm(query) * np.linalg.norm(vectors, axis=1).max()
-        found = found[rough >= np.partition(rough, -count)[-count] - slack]
-    score = (vectors[found] * query).sum(axis=1)
-    best = np.lexsort((ids[found], -score))[:count]
-    return found[best], score[best]
+def best_rows(ids: np.ndarray, vectors: np.ndarray, names: np.ndarray, queries: np.ndarray,
+              count: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each query the ``count`` best rows, without its own ID, and their scores."""
+    slack = 1e-12 * np.linalg.norm(queries, axis=1) * np.linalg.norm(vectors, axis=1).max(initial=0)
+    for first in range(0, len(queries), QUERIES_AT_ONCE):
+        # Fast products for many queries first; only what may be among the best is scored exactly.
+        for at, rough in enumerate(queries[first:first + QUERIES_AT_ONCE] @ vectors.T, first):
+            found = np.flatnonzero(ids != names[at])
+            if len(found) > count:
+                rough = rough[found]
+                found = found[rough >= np.partition(rough, -count)[-count] - slack[at]]
+            score = (vectors[found] * queries[at]).sum(axis=1)
+            best = np.lexsort((ids[found], -score))[:count]
+            yield found[best], score[best]
 
 
 def _matrix(rows: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
@@ -188,10 +194,9 @@ def _search_shelf(count: int):
             for bucket in np.intersect1d(held, probed):
                 at = row[slice(*np.searchsorted(held, [bucket, bucket + 1]))]
                 at = at[_smallest_of_equal(ids[at], vectors[at], count + 1)]
-                near, near_ids = vectors[at], ids[at]
-                for q in asking[slice(*np.searchsorted(probed, [bucket, bucket + 1]))]:
-                    rows, score = best_rows(near_ids, near, names[q], asked[q], count)
-                    out.append((np.full(len(rows), names[q]), near_ids[rows], score))
+                near_ids, q = ids[at], asking[slice(*np.searchsorted(probed, [bucket, bucket + 1]))]
+                for name, (rows, score) in zip(names[q], best_rows(near_ids, vectors[at], names[q], asked[q], count)):
+                    out.append((np.full(len(rows), name), near_ids[rows], score))
         found = [np.concatenate(column) for column in zip(*out)]
         best = _merged(*found, count)
         return pa.table({name: column[best] for name, column in zip(("query_id", "vec_id", "score"), found)})
@@ -236,9 +241,10 @@ def _probes_needed(usable: DataFrame, longest: float, count: int, hashing: Hashi
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for b in batches for part in _one_size(b)):
             ids, vectors = _matrix(batch)
-            for at, (name, query) in enumerate(asked):
-                if len(query) == vectors.shape[1]:
-                    rows, score = best_rows(ids, vectors, name, query, count)
+            fitting = [at for at, (_, query) in enumerate(asked) if len(query) == vectors.shape[1]]
+            if fitting:
+                names, queries = np.array([asked[at][0] for at in fitting]), np.stack([asked[at][1] for at in fitting])
+                for at, (rows, score) in zip(fitting, best_rows(ids, vectors, names, queries, count)):
                     yield pa.RecordBatch.from_arrays([pa.array(np.full(len(rows), at)), pa.array(score), batch["vector"].take(pa.array(rows))],
                                                      ["at", "score", "vector"])
 
@@ -267,7 +273,8 @@ def nearest(vectors: DataFrame, is_query: Column, count: int = 20, hashing: Hash
     blocks, and equal vectors are thinned to those that ties can return.
     """
     vector = F.col("vector")
-    finite = F.forall(vector, lambda x: x.isNotNull() & (F.abs(x) < float("inf")) & ~F.isnan(x))
+    # Null for a null component, and false for NaN, which counts as larger than any number.
+    finite = F.forall(vector, lambda x: F.abs(x) < float("inf"))
     kind = "array<float>" if dict(vectors.dtypes)[vector_col] == "array<float>" else "array<double>"
     usable = stored(vectors.select(F.col(id_col).cast("long").alias("vec_id"), F.col(vector_col).cast(kind).alias("vector"),
                                    F.coalesce(is_query, F.lit(False)).alias("asks"))
@@ -283,9 +290,10 @@ def nearest(vectors: DataFrame, is_query: Column, count: int = 20, hashing: Hash
     shelf, shelves = ["size", "shelf"], max(LEAST_SHELVES, math.ceil(rows * hashing.tables / INDEX_ROWS))
     index = _placed(usable, lambda v: own_buckets(v, longest, hashing)[:, :, None], shelves, count + 1)
     queries = _placed(usable.where("asks"), lambda v: probed_buckets(v, hashing), shelves)
-    crowds = stored(index.groupBy(*shelf).agg(F.greatest(F.round(F.count("*") / INDEX_ROWS), F.lit(1)).cast("int").alias("blocks")), "shelves")
-    asked = stored(queries.groupBy(*shelf).agg(F.ceil(F.count("*") / QUERY_ROWS).cast("int").alias("query_blocks")), "probes")
-    split = crowds.join(asked, shelf)
+    crowds = index.groupBy(*shelf).agg(F.greatest(F.round(F.count("*") / INDEX_ROWS), F.lit(1)).cast("int").alias("blocks"))
+    asked = queries.groupBy(*shelf).agg(F.ceil(F.count("*") / QUERY_ROWS).cast("int").alias("query_blocks"))
+    # Written joined, so that its small size is known and no vector is shuffled to meet it.
+    split = stored(crowds.join(asked, shelf), "shelves")
 
     def one(blocks: str) -> Column:
         return F.pmod(F.xxhash64("vec_id"), F.col(blocks)).cast("int")

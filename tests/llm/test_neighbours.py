@@ -79,3 +79,39 @@ def test_probes_come_in_order_of_expected_score():
     assert order[0] == [] and order[1] == [0] and len({tuple(s) for s in order}) == 60
     assert not any(7 - j in steps for steps in order for j in steps)
     assert len(neighbours.probe_order(2, 100)) == 9
+
+
+def test_vectors_are_shuffled_once(spark):
+    draw = np.random.default_rng(12)
+    rows = [(i, draw.normal(size=16).tolist(), "") for i in range(1000)]
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "10k")
+    try:
+        found = neighbours.nearest(spark.createDataFrame(rows, VECTORS), F.col("vec_id") % 20 == 0)
+        plan = found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(threshold, before)
+    # Once for the index and once for the queries.
+    assert len([line for line in plan.splitlines() if "Exchange hashpartitioning(size" in line]) == 2, plan
+
+
+def test_best_rows_match_one_query_at_a_time():
+    draw = np.random.default_rng(13)
+    vectors, queries = draw.integers(-2, 3, (300, 4)).astype(float), draw.integers(-2, 3, (150, 4)).astype(float)
+    ids, names = draw.integers(0, 200, 300), draw.integers(0, 200, 150)
+    for size in (0, 1, 5, 6, 300):
+        found = list(neighbours.best_rows(ids[:size], vectors[:size], names, queries, 5))
+        assert len(found) == len(names)
+        for name, query, (rows, score) in zip(names, queries, found):
+            exact = sorted((-float(v @ query), int(i)) for i, v in zip(ids[:size], vectors[:size]) if i != name)[:5]
+            assert [(-float(s), int(ids[r])) for r, s in zip(rows, score)] == exact
+
+
+def test_vectors_with_odd_components_take_no_part(spark):
+    good = [(i, [1.0, float(i)]) for i in range(1, 5)]
+    # Made-up rows that no search can use.
+    odd = [(10, [1.0, None]), (11, [float("nan"), 1.0]), (12, [float("inf"), 1.0]), (13, [1.0, float("-inf")]), (14, [0.0, -0.0]), (15, []), (16, None),
+           (17, [None, float("nan")]), (None, [1.0, 1.0])]
+    got = neighbours.nearest(spark.createDataFrame([(*row, "") for row in good + odd], VECTORS), F.lit(True)).collect()
+    assert {(r["query_id"], r["vec_id"]) for r in got} == {(a, b) for a in range(1, 5) for b in range(1, 5) if a != b}
